@@ -12,10 +12,10 @@ customer. :func:`exact_cuts` therefore selects in two stages that stay distribut
    (``percentile_approx``), a narrow value window ``[lo, hi]`` around each target rank.
    The sketch's rank error is at most ``n / accuracy``; the window is widened to four
    times that on each side, so it always holds the target value.
-2. A second pass counts the values below ``lo`` and collapses the values inside the
-   window to ``(value, count)`` pairs. Only these pairs, about ``8n / accuracy`` of them
-   per cut, are ranked by a window function; the running count reaches the target rank
-   at the exact cut.
+2. A second pass collapses the values inside each window to ``(value, count)`` pairs,
+   plus one pair that counts all values below the window. Only these pairs, about
+   ``8n / accuracy`` of them per cut, are ranked by a window function; the running
+   count reaches the target rank at the exact cut.
 
 No task ever sees all values and nothing is collected to the driver; the result is a
 lazy DataFrame that the scoring plan consumes as a scalar subquery or a join.
@@ -65,20 +65,24 @@ def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: in
     joined = values.join(F.broadcast(stats), keys)
     v, b = F.col("v"), F.col("bounds")
 
-    below = joined.groupBy(*keys).agg(
-        *[F.count(F.when(v < b[2 * i], 1)).alias(f"below{i}") for i in range(len(probs))]
-    )
-    in_window = F.filter(F.sequence(F.lit(0), F.lit(len(probs) - 1)), lambda k: (v >= b[k * 2]) & (v <= b[k * 2 + 1]))
-    pairs = joined.select(*keys, "v", F.explode(in_window).alias("k")).groupBy(*keys, "k", "v").agg(F.count("*").alias("c"))
+    # Per cut k, a value below the window counts under a NULL marker, a value inside it
+    # under itself, and a value above it not at all. Partial aggregation collapses the
+    # markers before the shuffle.
+    def mark(k):
+        return F.when(v < b[k * 2], F.struct(k.alias("k"), F.lit(None).cast("double").alias("v"))).when(
+            v <= b[k * 2 + 1], F.struct(k.alias("k"), v.alias("v"))
+        )
 
-    targets = stats.join(below, keys).select(
+    marks = F.filter(F.transform(F.sequence(F.lit(0), F.lit(len(probs) - 1)), mark), lambda x: x.isNotNull())
+    counted = joined.select(*keys, F.inline(marks)).groupBy(*keys, "k", "v").agg(F.count("*").alias("c"))
+
+    targets = stats.select(
         *keys,
         F.inline(
             F.array(
                 *[
                     F.struct(
                         F.lit(i).alias("k"),
-                        F.col(f"below{i}").alias("below"),
                         F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long").alias("target"),
                     )
                     for i, p in enumerate(probs)
@@ -86,10 +90,13 @@ def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: in
             )
         ),
     )
-    ranked = pairs.join(F.broadcast(targets), keys + ["k"])
-    w = Window.partitionBy(*keys, "k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = ranked.withColumn("reach", F.col("below") + F.sum("c").over(w))
-    return ranked.where(F.col("reach") >= F.col("target")).groupBy(*keys, "k").agg(F.min("v").alias("cut"))
+    ranked = counted.join(F.broadcast(targets), keys + ["k"])
+    w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = ranked.withColumn("reach", F.sum("c").over(w))
+    hit = (F.col("reach") >= F.col("target")) & F.col("v").isNotNull()
+    return ranked.where(hit).groupBy(*keys, "k").agg(F.min("v").alias("cut"))
 
 
 def approx_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = APPROX_ACCURACY) -> DataFrame:

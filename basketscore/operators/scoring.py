@@ -36,8 +36,10 @@ def apply_cuts(metrics: DataFrame, cuts: DataFrame, by: tuple[str, ...] = ()) ->
     """Add ``recency_score``, ``frequency_score`` and ``monetary_score`` to every row of
     ``metrics`` (the NULL-customer group included)."""
     if not by:
+        # One scalar subquery bound to a column, so the cut plan runs once.
         table = cuts.select(F.struct(*cuts.columns).alias("c")).scalar()
-        return metrics.select("*", *_score_columns(lambda name: table.getField(name)))
+        bound = metrics.withColumn("_cuts", table)
+        return bound.select(*metrics.columns, *_score_columns(lambda name: F.col("_cuts")[name]))
     joined = metrics.join(cuts, list(by), "left")
     return joined.select(*metrics.columns, *_score_columns(F.col))
 

@@ -46,9 +46,14 @@ def parse_items(transactions: DataFrame, product_col: str = "product") -> DataFr
 
 def explode_items(transactions: DataFrame, keep: list[str]) -> DataFrame:
     """One row per item with its 0-based ``item_index``; NULL and empty lists give no
-    rows, a NULL element gives a row with NULL item fields."""
-    exploded = transactions.select(*keep, F.posexplode("items").alias("item_index", "item"))
-    return exploded.select(
+    rows, a NULL element gives a row with NULL item fields.
+
+    ``posexplode_outer`` followed by a filter on the position keeps Spark from inferring
+    a ``size(items) > 0`` filter below the generator, which would inline and repeat the
+    JSON parse of every record.
+    """
+    exploded = transactions.select(*keep, F.posexplode_outer("items").alias("item_index", "item"))
+    return exploded.where(F.col("item_index").isNotNull()).select(
         *keep,
         "item_index",
         F.col("item.name").alias("name"),
@@ -67,14 +72,20 @@ def line_items(
     Columns: ``keep``, ``item_index``, ``customer_id``, ``purchase_date`` (a date),
     ``name``, ``price``, ``quantity``, ``amount`` (cents, ``decimal(18,2)``).
     """
-    tx = parse_items(parse_transactions(records))
-    cols = list(keep) + ["customer_id", "purchase_date"]
-    lines = explode_items(tx, cols)
+    tx = parse_transactions(records)
+    # Dates are parsed once per record, before the items multiply the rows.
+    tx = tx.select(
+        *keep,
+        "customer_id",
+        parse_purchase_date(F.col("purchase_date"), date_pattern).alias("purchase_date"),
+        items_of(F.col("product")).alias("items"),
+    )
+    lines = explode_items(tx, list(keep) + ["customer_id", "purchase_date"])
     return lines.select(
         *keep,
         "item_index",
         "customer_id",
-        parse_purchase_date(F.col("purchase_date"), date_pattern).alias("purchase_date"),
+        "purchase_date",
         "name",
         "price",
         "quantity",

@@ -27,9 +27,19 @@ LOG_SCHEMA = T.StructType(
 DEFAULT_TOPIC = "shop.transactions"
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a file-backed topic (Parquet files with the log columns)."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_log(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Batch read of a file-backed topic (Parquet files with the log columns).
+
+    Like the ``minPartitions`` option of a Kafka source, ``min_partitions`` (default: the
+    session's default parallelism) spreads a log stored in fewer splits over that many
+    tasks, since parsing JSON is the costly step. A log that already yields enough
+    splits is read as it is, without a shuffle.
+    """
+    records = spark.read.schema(LOG_SCHEMA).parquet(path)
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < wanted:
+        records = records.repartition(wanted)
+    return records
 
 
 def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest", **extra: str) -> dict[str, str]:
