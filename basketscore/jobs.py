@@ -150,3 +150,136 @@ def log_read(spark: SparkSession, root: str) -> DataFrame:
     from basketscore.sources.log import decode_records
 
     return decode_records(_log(spark, root))
+
+
+def _results(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rfm_table")
+
+
+def result_readback(spark: SparkSession, root: str) -> DataFrame:
+    """The result table with typed columns."""
+    from basketscore.operators.results import typed_results
+
+    return typed_results(_results(spark, root))
+
+
+def latest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently appended result row of each customer, typed."""
+    from basketscore.operators.results import latest_scores as latest
+
+    return latest(_results(spark, root))
+
+
+def result_retry_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Result rows written twice by retried runs."""
+    from basketscore.operators.results import retry_duplicates
+
+    return retry_duplicates(_results(spark, root))
+
+
+def score_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between RFM codes from their previous to their latest score."""
+    from basketscore.operators.results import score_migration as migration
+
+    return migration(_results(spark, root))
+
+
+def result_append(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """New result rows for the flagship scores, ids continuing after the table's largest."""
+    from basketscore.operators.results import next_result_rows
+
+    scored = plans.rfm_from_lines(_lines(spark, root, keep=()), as_of, keep=("total",))
+    return next_result_rows(scored, _results(spark, root))
+
+
+def consumer_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Each consumer group's position per partition and its unread record count."""
+    from basketscore.operators.positions import consumer_positions as positions
+
+    return positions(read_table(spark, root, "read_positions"), _log(spark, root))
+
+
+def resume_from_positions(spark: SparkSession, root: str, group_id: str = "rfm-scorer") -> DataFrame:
+    """Scores of the records at or after the scorer group's stored positions."""
+    from basketscore.operators.positions import unread_records
+
+    batch = unread_records(_log(spark, root), read_table(spark, root, "read_positions"), group_id)
+    return plans.rfm(batch)
+
+
+def log_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Records published more than once with the same key and value."""
+    from basketscore.operators.audit import log_resends as resends
+
+    return resends(_log(spark, root))
+
+
+def log_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Log records that yield no line, with the reason."""
+    from basketscore.operators.audit import log_quarantine as quarantine
+
+    return quarantine(_log(spark, root))
+
+
+def transaction_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed transactions of the log not archived yet, as archive triples."""
+    from basketscore.operators.archive import new_transactions
+
+    return new_transactions(_log(spark, root), read_table(spark, root, "txn_archive"))
+
+
+def _fetches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "feed_fetches")
+
+
+def feed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One row per transaction of the accepted feed responses, product kept as JSON text."""
+    from basketscore.operators.feed import feed_transactions
+
+    return feed_transactions(_fetches(spark, root))
+
+
+def feed_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed records the feed responses publish to the topic."""
+    from basketscore.operators.feed import feed_records
+
+    return feed_records(_fetches(spark, root))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Fetches and feed elements that cannot be published, with the reason."""
+    from basketscore.operators.feed import feed_quarantine as quarantine
+
+    return quarantine(_fetches(spark, root))
+
+
+def feed_file_lines(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of the accepted feed bodies."""
+    from basketscore.operators.feed import feed_lines
+
+    return feed_lines(_fetches(spark, root))
+
+
+def frequency_by_transaction_id(spark: SparkSession, root: str) -> DataFrame:
+    """Feed lines per customer that carry a transaction id."""
+    from basketscore.operators.feed import feed_lines
+
+    return M.line_frequency(feed_lines(_fetches(spark, root)), counted="transaction_id")
+
+
+def _order_tables(spark: SparkSession, root: str):
+    return tuple(read_table(spark, root, t) for t in ("orders", "lineitem", "part"))
+
+
+def orders_to_records(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction-log records built from the shared order tables."""
+    from basketscore.operators.orders import orders_to_records as to_records
+
+    return to_records(*_order_tables(spark, root))
+
+
+def rfm_from_orders(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Flagship scoring of the customers of the shared order tables."""
+    from basketscore.operators.orders import order_metrics
+
+    return plans.rfm_from_metrics(order_metrics(*_order_tables(spark, root), as_of))
