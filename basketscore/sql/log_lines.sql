@@ -1,11 +1,11 @@
--- One row per purchased item of every txn_log record (DuckDB).
+-- One row per purchased item of every record of batch_records (DuckDB).
 -- Values are read as JSON objects; product may be an array, a lone object or a
 -- string holding either; amounts are rounded half-up to cents on the shortest
 -- decimal text of the double product.
 records AS (
   SELECT "partition", "offset", "timestamp", key, value,
          CASE WHEN value IS NOT NULL THEN decode(value) END AS v
-  FROM txn_log
+  FROM batch_records
 ),
 objects AS (
   SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS o

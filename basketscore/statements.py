@@ -26,7 +26,7 @@ def with_fragments(*names: str, select: str) -> str:
     return "WITH " + ",\n".join(fragment(n) for n in names) + "\n" + select
 
 
-_SCORED = ("log_lines", "customer_metrics", "quartile_cuts", "customer_scores")
+_SCORED = ("all_records", "log_lines", "customer_metrics", "quartile_cuts", "customer_scores")
 
 RESULT_SELECT = """SELECT customer_id, purchase_date, CAST(total AS DOUBLE) AS total_price,
        recency_score, frequency_score, monetary_score,
@@ -39,34 +39,34 @@ CUSTOMER_RFM_SCORES_SQL = with_fragments(*_SCORED, select=RESULT_SELECT)
 
 #: One row per purchased item of every log record.
 LOG_LINE_ITEMS_SQL = with_fragments(
-    "log_lines",
+    "all_records", "log_lines",
     select='SELECT "partition", "offset", item_index, customer_id, purchase_date, name, price, quantity, amount FROM lines',
 )
 
 #: Per-customer metrics in one pass, NULL customer included.
 CUSTOMER_METRICS_SQL = with_fragments(
-    "log_lines", "customer_metrics",
+    "all_records", "log_lines", "customer_metrics",
     select="SELECT customer_id, purchase_date, days, frequency, CAST(total AS DOUBLE) AS total_price FROM metrics",
 )
 
 #: Latest valid purchase date per customer.
 LAST_PURCHASE_SQL = with_fragments(
-    "log_lines", select="SELECT customer_id, max(purchase_date) AS purchase_date FROM lines GROUP BY customer_id"
+    "all_records", "log_lines", select="SELECT customer_id, max(purchase_date) AS purchase_date FROM lines GROUP BY customer_id"
 )
 
 #: Purchased lines per customer.
 LINE_FREQUENCY_SQL = with_fragments(
-    "log_lines", select="SELECT customer_id, count(customer_id) AS frequency FROM lines GROUP BY customer_id"
+    "all_records", "log_lines", select="SELECT customer_id, count(customer_id) AS frequency FROM lines GROUP BY customer_id"
 )
 
 #: Exact sum of cent-rounded line amounts per customer.
 MONETARY_TOTAL_SQL = with_fragments(
-    "log_lines", select="SELECT customer_id, CAST(sum(amount) AS DOUBLE) AS total_price FROM lines GROUP BY customer_id"
+    "all_records", "log_lines", select="SELECT customer_id, CAST(sum(amount) AS DOUBLE) AS total_price FROM lines GROUP BY customer_id"
 )
 
 #: Exact quartile cut points of the three metrics.
 QUARTILE_CUTS_SQL = with_fragments(
-    "log_lines", "customer_metrics", "quartile_cuts",
+    "all_records", "log_lines", "customer_metrics", "quartile_cuts",
     select="""SELECT 'recency' AS metric, CAST(rq[1] AS DOUBLE) AS cut1, CAST(rq[2] AS DOUBLE) AS cut2, CAST(rq[3] AS DOUBLE) AS cut3 FROM cuts
 UNION ALL SELECT 'frequency', CAST(fq[1] AS DOUBLE), CAST(fq[2] AS DOUBLE), CAST(fq[3] AS DOUBLE) FROM cuts
 UNION ALL SELECT 'monetary', mq[1], mq[2], mq[3] FROM cuts""",
@@ -96,3 +96,99 @@ SEGMENT_SUMMARY_SQL = with_fragments(
 FROM (SELECT *, concat(recency_score, frequency_score, monetary_score) AS RFM_score FROM scored WHERE customer_id IS NOT NULL)
 GROUP BY RFM_score""",
 )
+
+#: Flagship scores of the shared order tables (each order one transaction).
+ORDER_RFM_SCORES_SQL = """WITH c AS (
+  SELECT CAST(o_custkey AS VARCHAR) AS customer_id,
+         CAST(max(o_orderdate) AS DATE) AS purchase_date,
+         date_diff('day', CAST(max(o_orderdate) AS DATE), DATE '2024-08-26') AS r,
+         count(o_custkey) AS f,
+         sum(CAST(round(l_quantity * p_retailprice, 2) AS DECIMAL(18,2))) AS m
+  FROM orders JOIN lineitem ON l_orderkey = o_orderkey JOIN part ON p_partkey = l_partkey
+  GROUP BY 1
+), q AS (
+  SELECT quantile_disc(r, [0.25, 0.5, 0.75]) AS rq,
+         quantile_disc(f, [0.25, 0.5, 0.75]) AS fq,
+         quantile_disc(m, [0.25, 0.5, 0.75]) AS mq
+  FROM c
+), s AS (
+  SELECT customer_id, purchase_date, CAST(m AS DOUBLE) AS total_price,
+         CASE WHEN r <= rq[1] THEN 4 WHEN r <= rq[2] THEN 3 WHEN r <= rq[3] THEN 2 ELSE 1 END AS recency_score,
+         CASE WHEN f <= fq[1] THEN 1 WHEN f <= fq[2] THEN 2 WHEN f <= fq[3] THEN 3 ELSE 4 END AS frequency_score,
+         CASE WHEN m <= mq[1] THEN 1 WHEN m <= mq[2] THEN 2 WHEN m <= mq[3] THEN 3 ELSE 4 END AS monetary_score
+  FROM c CROSS JOIN q
+)
+SELECT *, concat(recency_score, frequency_score, monetary_score) AS RFM_score FROM s WHERE customer_id IS NOT NULL"""
+
+#: Scores of the records at or after the scorer group's positions, cuts from that batch.
+RESUMED_RFM_SCORES_SQL = with_fragments(
+    "scorer_positions", "unread_records", "log_lines", "customer_metrics", "quartile_cuts", "customer_scores",
+    select=RESULT_SELECT,
+)
+
+#: Each group's position per topic partition and its unread retained records.
+CONSUMER_POSITIONS_SQL = with_fragments(
+    "scorer_positions",
+    select="""SELECT p.group_id, p.topic, p."partition", p.next_offset, p.committed_at,
+       (SELECT count(*) FROM txn_log l WHERE l.topic = p.topic AND l."partition" = p."partition" AND l."offset" >= p.next_offset) AS unread
+FROM positions p""",
+)
+
+#: Records sent more than once with identical key and value bytes.
+LOG_RESENDS_SQL = """SELECT decode(key) AS key, CASE WHEN value IS NOT NULL THEN decode(value) END AS value,
+       count(*) AS copies, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM txn_log GROUP BY key, value HAVING count(*) > 1"""
+
+#: Records that yield no line item, with the reason.
+LOG_QUARANTINE_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT "partition", "offset", decode(key) AS key,
+       CASE WHEN value IS NULL THEN 'null_value' WHEN NOT is_object THEN 'not_object' ELSE 'no_items' END AS reason
+FROM readable
+WHERE value IS NULL OR NOT is_object OR coalesce(json_array_length(good_items), 0) = 0""",
+)
+
+#: The result table with typed columns.
+TYPED_RESULTS_SQL = with_fragments("typed_results", select="SELECT * FROM typed")
+
+#: The latest result row of each customer.
+LATEST_SCORES_SQL = with_fragments(
+    "typed_results",
+    select="SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_id DESC) = 1",
+)
+
+#: Result rows equal in all columns but the id.
+RETRY_DUPLICATES_SQL = """SELECT customer_id, purchase_date, total_price, recency_score, frequency_score, monetary_score, RFM_score,
+       count(*) AS copies, min(transaction_id) AS first_id, max(transaction_id) AS last_id
+FROM rfm_table
+GROUP BY customer_id, purchase_date, total_price, recency_score, frequency_score, monetary_score, RFM_score
+HAVING count(*) > 1"""
+
+#: Moves between RFM codes from each customer's previous to latest distinct stored row.
+SCORE_MIGRATION_SQL = """WITH d AS (
+  SELECT customer_id, RFM_score, min(transaction_id) AS id FROM rfm_table
+  GROUP BY customer_id, purchase_date, total_price, recency_score, frequency_score, monetary_score, RFM_score
+), r AS (
+  SELECT customer_id, RFM_score, row_number() OVER (PARTITION BY customer_id ORDER BY id DESC) AS rn FROM d
+)
+SELECT a.RFM_score AS from_code, b.RFM_score AS to_code, count(*) AS customers
+FROM r a JOIN r b ON a.customer_id = b.customer_id AND a.rn = 2 AND b.rn = 1
+GROUP BY 1, 2"""
+
+#: Fetches and elements that cannot be published, with the reason.
+FEED_QUARANTINE_SQL = with_fragments(
+    "feed_elements",
+    select="""SELECT fetch_id, -1 AS element_index, CASE WHEN http_status <> 200 THEN 'bad_status' ELSE 'bad_body' END AS reason
+FROM feed_fetches WHERE fetch_id NOT IN (SELECT fetch_id FROM accepted)
+UNION ALL
+SELECT fetch_id, element_index, 'no_transaction_id' FROM elements
+WHERE json_type(e) <> 'OBJECT' OR json_type(e, '$.transaction_id') IS NULL OR json_type(e, '$.transaction_id') NOT IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')""",
+)
+
+#: One row per item of the accepted feed bodies.
+FEED_LINES_SQL = with_fragments("feed_elements", select="SELECT * FROM feed_line_rows")
+
+#: Feed lines with a transaction id per customer.
+FEED_FREQUENCY_SQL = with_fragments(
+    "feed_elements", select="SELECT customer_id, count(transaction_id) AS frequency FROM feed_line_rows GROUP BY customer_id"
+)

@@ -19,11 +19,25 @@ CASES = [
     ("frequency_score", jobs.frequency_score, statements.FREQUENCY_SCORES_SQL),
     ("monetary_score", jobs.monetary_score, statements.MONETARY_SCORES_SQL),
     ("rfm_segment_summary", jobs.rfm_segment_summary, statements.SEGMENT_SUMMARY_SQL),
+    ("rfm_from_orders", jobs.rfm_from_orders, statements.ORDER_RFM_SCORES_SQL),
+    ("resume_from_positions", jobs.resume_from_positions, statements.RESUMED_RFM_SCORES_SQL),
+    ("consumer_positions", jobs.consumer_positions, statements.CONSUMER_POSITIONS_SQL),
+    ("log_resends", jobs.log_resends, statements.LOG_RESENDS_SQL),
+    ("log_quarantine", jobs.log_quarantine, statements.LOG_QUARANTINE_SQL),
+    ("result_readback", jobs.result_readback, statements.TYPED_RESULTS_SQL),
+    ("latest_scores", jobs.latest_scores, statements.LATEST_SCORES_SQL),
+    ("result_retry_duplicates", jobs.result_retry_duplicates, statements.RETRY_DUPLICATES_SQL),
+    ("score_migration", jobs.score_migration, statements.SCORE_MIGRATION_SQL),
+    ("feed_quarantine", jobs.feed_quarantine, statements.FEED_QUARANTINE_SQL),
+    ("feed_file_lines", jobs.feed_file_lines, statements.FEED_LINES_SQL),
+    ("frequency_by_transaction_id", jobs.frequency_by_transaction_id, statements.FEED_FREQUENCY_SQL),
 ]
 
+TABLES = ["txn_log", "rfm_table", "read_positions", "feed_fetches", "orders", "lineitem", "part"]
+
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_statement(spark, sf001, name, job, sql):
-    expected = duck_rows(sql, sf001, ["txn_log"])
+    expected = duck_rows(sql, sf001, TABLES)
     actual = job(spark, sf001).collect()
     assert_same_rows(actual, expected, name)
