@@ -108,37 +108,35 @@ def result_text(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_consecutive_ids(rows: DataFrame, after) -> DataFrame:
+#: Hash buckets used to number rows; each bucket is ranked by one task.
+NUMBERING_BUCKETS = 1024
+
+
+def with_consecutive_ids(rows: DataFrame, keys: list[str], after, buckets: int = NUMBERING_BUCKETS) -> DataFrame:
     """Number ``rows`` ``after + 1, after + 2, ...`` without a global sort.
 
-    Each row's position inside its partition comes from
-    ``monotonically_increasing_id``; the offset of each partition comes from a count
-    per partition, a table with one row per partition. ``rows`` must be materialized
-    (for example checkpointed) so both uses see the same partitions. ``after`` is an
+    Rows are spread over ``buckets`` hash buckets of ``keys``. A count per bucket (one
+    row per bucket) gives each bucket's offset by a prefix sum, and a rank by ``keys``
+    inside each bucket gives the rest. With unique ``keys`` the numbering is
+    deterministic, so a recomputed partition gets the same ids. ``after`` is an
     integer or a one-value column such as a scalar subquery.
     """
-    staged = rows.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    staged = staged.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    sizes = staged.groupBy("_pid").agg(F.count("*").alias("_n"))
-    # One row per partition: the prefix sum over partitions is a tiny window.
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+    staged = rows.withColumn("_b", bucket)
+    sizes = staged.groupBy("_b").agg(F.count("*").alias("_n"))
+    # At most ``buckets`` rows: the prefix sum over buckets is a tiny window.
     offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
+        "_b", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     ).fillna(0, subset=["_before"])
-    base = after if not isinstance(after, int) else F.lit(after)
-    numbered = staged.join(F.broadcast(offsets), "_pid")
-    ident = (base + F.col("_before") + F.col("_pos") + F.lit(1)).cast("long")
+    ranked = staged.withColumn("_r", F.row_number().over(Window.partitionBy("_b").orderBy(*keys)))
+    base = F.lit(after) if isinstance(after, int) else after
+    numbered = ranked.join(F.broadcast(offsets), "_b")
+    ident = (base + F.col("_before") + F.col("_r")).cast("long")
     return numbered.select(ident.alias("transaction_id"), *rows.columns)
 
 
-def next_result_rows(scored: DataFrame, existing: DataFrame, materialize=None) -> DataFrame:
+def next_result_rows(scored: DataFrame, existing: DataFrame) -> DataFrame:
     """New result-table rows for ``scored``: text columns and ids continuing after the
-    largest id of ``existing`` (0 when it is empty).
-
-    ``materialize`` fixes the partitions of the text rows before numbering; it defaults
-    to a reliable ``checkpoint``.
-    """
-    text = result_text(scored)
-    text = materialize(text) if materialize else text.checkpoint()
+    largest id of ``existing`` (0 when it is empty), one per customer."""
     after = existing.select(F.coalesce(F.max("transaction_id"), F.lit(0)).cast("long")).scalar()
-    return with_consecutive_ids(text, after)
+    return with_consecutive_ids(result_text(scored), ["customer_id"], after)

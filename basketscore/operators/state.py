@@ -1,0 +1,102 @@
+"""Running per-customer state, so scoring does not replay the whole log.
+
+The state holds, per customer, the latest purchase date, the line count and the exact
+money total: the three quantities the RFM metrics are made of, all of which merge
+associatively. Merging a new batch is a full outer join on the customer (the NULL
+customer is one key) followed by a projection; scoring the merged state gives the
+same result as scoring every record ever read.
+
+The state store keeps one Parquet version per applied batch id under a shared folder.
+Applying a batch id that is not newer than the latest version changes nothing, so a
+retried batch is applied once. Each version is a written table, which also cuts the
+lineage of long-running merges.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from basketscore.functions.dates import DEFAULT_AS_OF, days_since
+
+STATE_COLUMNS = ["customer_id", "purchase_date", "frequency", "total"]
+_TOTAL = "decimal(28,2)"
+
+
+def state_of(lines: DataFrame) -> DataFrame:
+    """Per-customer state of a batch of lines."""
+    return lines.groupBy("customer_id").agg(
+        F.max("purchase_date").alias("purchase_date"),
+        F.count("customer_id").alias("frequency"),
+        F.sum("amount").cast(_TOTAL).alias("total"),
+    )
+
+
+def merge_state(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into ``state``: later non-NULL date, summed counts, summed
+    totals with a NULL total counting as absent."""
+    s, b = state.alias("s"), batch.alias("b")
+    joined = s.join(b, F.col("s.customer_id").eqNullSafe(F.col("b.customer_id")), "full_outer")
+    both_null = F.col("s.total").isNull() & F.col("b.total").isNull()
+    total = F.when(~both_null, F.coalesce(F.col("s.total"), F.lit(0)) + F.coalesce(F.col("b.total"), F.lit(0)))
+    return joined.select(
+        F.coalesce(F.col("s.customer_id"), F.col("b.customer_id")).alias("customer_id"),
+        F.greatest(F.col("s.purchase_date"), F.col("b.purchase_date")).alias("purchase_date"),
+        (F.coalesce(F.col("s.frequency"), F.lit(0)) + F.coalesce(F.col("b.frequency"), F.lit(0))).cast("long").alias("frequency"),
+        total.cast(_TOTAL).alias("total"),
+    )
+
+
+def state_metrics(state: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The state shaped as ``customer_metrics`` (adds ``days`` and ``total_price``)."""
+    return state.select(
+        "customer_id",
+        "purchase_date",
+        days_since(F.col("purchase_date"), as_of).alias("days"),
+        "frequency",
+        "total",
+        F.col("total").cast("double").alias("total_price"),
+    )
+
+
+class StateStore:
+    """Versioned per-customer state under ``root`` (a shared folder)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _versions(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.root)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
+    def latest_version(self) -> int | None:
+        versions = self._versions()
+        if versions is None:
+            return None
+        return versions.agg(F.max("version")).first()[0]
+
+    def current(self) -> DataFrame:
+        """The state after the latest applied batch (empty before the first)."""
+        latest = self.latest_version()
+        if latest is None:
+            return self.spark.createDataFrame([], "customer_id string, purchase_date date, frequency long, total decimal(28,2)")
+        return self._versions().where(F.col("version") == F.lit(latest)).select(*STATE_COLUMNS)
+
+    def upsert(self, batch_state: DataFrame, batch_id: int) -> DataFrame:
+        """Merge ``batch_state`` as batch ``batch_id`` and return the resulting state.
+
+        A ``batch_id`` not newer than the latest applied one is ignored.
+        """
+        latest = self.latest_version()
+        if latest is not None and batch_id <= latest:
+            return self.current()
+        merged = merge_state(self.current(), batch_state).withColumn("version", F.lit(batch_id).cast("long"))
+        merged.write.mode("append").partitionBy("version").parquet(self.root)
+        return self.current()
