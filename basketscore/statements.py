@@ -192,3 +192,30 @@ FEED_LINES_SQL = with_fragments("feed_elements", select="SELECT * FROM feed_line
 FEED_FREQUENCY_SQL = with_fragments(
     "feed_elements", select="SELECT customer_id, count(transaction_id) AS frequency FROM feed_line_rows GROUP BY customer_id"
 )
+
+#: Flagship scores with re-sent records (identical key and value) counted once.
+DISTINCT_RECORD_SCORES_SQL = with_fragments(
+    "distinct_records", "log_lines", "customer_metrics", "quartile_cuts", "customer_scores", select=RESULT_SELECT
+)
+
+#: Scores of each UTC day of arrivals, cuts from that day only.
+DAILY_BATCH_SCORES_SQL = with_fragments(
+    "all_records", "log_lines", "daily_scores",
+    select="""SELECT batch_date, customer_id, purchase_date, CAST(total AS DOUBLE) AS total_price,
+       recency_score, frequency_score, monetary_score,
+       concat(recency_score, frequency_score, monetary_score) AS RFM_score
+FROM day_scored WHERE customer_id IS NOT NULL""",
+)
+
+#: Each distinct raw purchase-date text and the date it denotes.
+PURCHASE_DATES_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT DISTINCT date_text AS raw,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            THEN CAST(try_strptime(date_text, '%m/%d/%Y') AS DATE) END AS purchase_date
+FROM transactions WHERE date_text IS NOT NULL""",
+)
+
+#: Every record with key and value decoded as text.
+DECODED_LOG_SQL = """SELECT decode(key) AS key, CASE WHEN value IS NOT NULL THEN decode(value) END AS value,
+       topic, "partition", "offset", "timestamp" FROM txn_log"""

@@ -31,6 +31,10 @@ CASES = [
     ("feed_quarantine", jobs.feed_quarantine, statements.FEED_QUARANTINE_SQL),
     ("feed_file_lines", jobs.feed_file_lines, statements.FEED_LINES_SQL),
     ("frequency_by_transaction_id", jobs.frequency_by_transaction_id, statements.FEED_FREQUENCY_SQL),
+    ("rfm_distinct_records", jobs.rfm_distinct_records, statements.DISTINCT_RECORD_SCORES_SQL),
+    ("daily_batch_rfm", jobs.daily_batch_rfm, statements.DAILY_BATCH_SCORES_SQL),
+    ("parse_purchase_date", jobs.parse_purchase_date, statements.PURCHASE_DATES_SQL),
+    ("log_read", jobs.log_read, statements.DECODED_LOG_SQL),
 ]
 
 TABLES = ["txn_log", "rfm_table", "read_positions", "feed_fetches", "orders", "lineitem", "part"]
