@@ -135,8 +135,11 @@ def parse_purchase_date(spark: SparkSession, root: str) -> DataFrame:
     from basketscore.functions.dates import parse_purchase_date as parse
     from basketscore.operators.transactions import parse_transactions
 
+    from basketscore.operators.transactions import keep_where
+
     raw = parse_transactions(_log(spark, root)).select(F.col("purchase_date").alias("raw"))
-    return raw.where(F.col("raw").isNotNull()).distinct().select("raw", parse(F.col("raw")).alias("purchase_date"))
+    present = keep_where(raw.withColumn("_present", F.col("raw").isNotNull()), "_present").select("raw")
+    return present.distinct().select("raw", parse(F.col("raw")).alias("purchase_date"))
 
 
 def row_id(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.json import items_json, parse_items
-from basketscore.operators.transactions import parse_items as with_items, parse_transactions
+from basketscore.operators.transactions import keep_where, parse_items as with_items, parse_transactions
 
 ARCHIVE_COLUMNS = ["product", "customer_id", "purchase_date"]
 MISSING = "None"
@@ -19,7 +19,7 @@ MISSING = "None"
 
 def transaction_triples(records: DataFrame) -> DataFrame:
     """Distinct archive triples of the records whose value is a JSON object."""
-    tx = with_items(parse_transactions(records)).where("is_object")
+    tx = keep_where(with_items(parse_transactions(records)), "is_object")
     triples = tx.select(
         items_json(F.col("items")).alias("product"),
         F.coalesce(F.col("customer_id"), F.lit(MISSING)).alias("customer_id"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketscore.operators.transactions import parse_items, parse_transactions
+from basketscore.operators.transactions import keep_where, parse_items, parse_transactions
 
 
 def log_resends(records: DataFrame) -> DataFrame:
@@ -49,4 +49,4 @@ def log_quarantine(records: DataFrame) -> DataFrame:
         .when(F.coalesce(F.size("items"), F.lit(-1)) <= 0, F.lit("no_items"))
     )
     flagged = tx.select("partition", "offset", F.col("key").cast("string").alias("key"), reason.alias("reason"))
-    return flagged.where(F.col("reason").isNotNull())
+    return keep_where(flagged.withColumn("_flag", F.col("reason").isNotNull()), "_flag").drop("_flag")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.scoring import rfm_code, score_fewer_is_better, score_more_is_better
+from basketscore.operators.transactions import keep_where
 
 RESULT_COLUMNS = (
     "customer_id",
@@ -44,10 +45,17 @@ def apply_cuts(metrics: DataFrame, cuts: DataFrame, by: tuple[str, ...] = ()) ->
     return joined.select(*metrics.columns, *_score_columns(F.col))
 
 
+def _named_customers(scored: DataFrame) -> DataFrame:
+    """Drop the NULL-customer group after scoring. The filter must stay here: pushed
+    below the customer aggregate it would change that aggregate, which the cut points
+    read too, so the two could no longer share one shuffle."""
+    return keep_where(scored.withColumn("_named", F.col("customer_id").isNotNull()), "_named").drop("_named")
+
+
 def rfm_result(scored: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop the NULL-customer group and add ``RFM_score``; columns ``by``,
     :data:`RESULT_COLUMNS` and ``keep``."""
-    named = scored.where(F.col("customer_id").isNotNull()).withColumn(
+    named = _named_customers(scored).withColumn(
         "RFM_score", rfm_code(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"))
     )
     return named.select(*by, *RESULT_COLUMNS, *keep)
@@ -61,4 +69,4 @@ def single_score(metrics: DataFrame, cuts: DataFrame, metric: str) -> DataFrame:
         "monetary": ("total_price", "monetary_score"),
     }[metric]
     scored = apply_cuts(metrics, cuts)
-    return scored.where(F.col("customer_id").isNotNull()).select("customer_id", column, score)
+    return _named_customers(scored).select("customer_id", column, score)

@@ -19,6 +19,19 @@ from basketscore.functions.money import line_amount, unrounded_amount
 _REC = "_rec"
 
 
+def keep_where(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of ``df`` whose boolean column ``flag`` is true.
+
+    A plain filter on a column computed from parsed JSON would be pushed below the
+    projection that computes it, with the JSON parse inlined into the filter, so every
+    value would be parsed twice (and possibly before a repartition spreads the work).
+    Filtering the output of an outer generator keeps the flag computed once, where it
+    is defined.
+    """
+    marked = df.select("*", F.explode_outer(F.when(F.col(flag), F.array(F.lit(True)))).alias("_keep"))
+    return marked.where(F.col("_keep")).drop("_keep")
+
+
 def parse_transactions(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``is_object``, ``customer_id``, ``purchase_date`` (raw text) and ``product``
     (raw JSON text) parsed from each record's value.
