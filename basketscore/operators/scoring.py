@@ -70,3 +70,23 @@ def single_score(metrics: DataFrame, cuts: DataFrame, metric: str) -> DataFrame:
     }[metric]
     scored = apply_cuts(metrics, cuts)
     return _named_customers(scored).select("customer_id", column, score)
+
+
+def join_scores(recency: DataFrame, monetary: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Combine three per-customer score tables by inner equi-joins on the customer.
+
+    This is the three-aggregate form of the scoring: each input is one aggregate keyed
+    by ``customer_id``, so each join is one to one and drops the NULL customer. It costs
+    two extra shuffles; :func:`rfm_result` over a single aggregate returns the same rows
+    and is what the plans use.
+    """
+    joined = recency.join(monetary, "customer_id").join(frequency, "customer_id")
+    return joined.select(
+        "customer_id",
+        "purchase_date",
+        "total_price",
+        "recency_score",
+        "frequency_score",
+        "monetary_score",
+        rfm_code(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")).alias("RFM_score"),
+    )

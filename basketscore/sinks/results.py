@@ -47,9 +47,29 @@ class ResultTable:
     num_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows as text; an absent table reads as empty."""
+        """The stored rows as text; an absent table reads as empty.
+
+        A JDBC table is read in ``num_partitions`` ranges of its id column when that is
+        set, so several tasks share the read.
+        """
         if self.url is not None:
-            return spark.read.jdbc(self.url, self.table, properties=self.properties)
+            if not self.num_partitions:
+                return spark.read.jdbc(self.url, self.table, properties=self.properties)
+            bounds = spark.read.jdbc(
+                self.url,
+                f"(SELECT MIN(transaction_id) AS lo, MAX(transaction_id) AS hi FROM {self.table}) bounds",
+                properties=self.properties,
+            ).first()
+            lo, hi = (bounds["lo"] or 0), (bounds["hi"] or 0)
+            return spark.read.jdbc(
+                self.url,
+                self.table,
+                column="transaction_id",
+                lowerBound=int(lo),
+                upperBound=int(hi) + 1,
+                numPartitions=self.num_partitions,
+                properties=self.properties,
+            )
         try:
             return spark.read.schema(RESULT_SCHEMA).parquet(self.path)
         except Exception as err:  # an absent folder is an empty table

@@ -72,3 +72,16 @@ def test_repeated_records_count_again(spark):
     once = [(str(i), value_of("x", "08/01/2024", [(1.0, 1)])) for i in range(1)]
     m = customer_metrics(line_items(log_frame(spark, once * 3))).collect()
     assert m[0].frequency == 3
+
+
+def test_three_join_form_agrees(spark):
+    from basketscore.operators.quantiles import quartile_cuts
+    from basketscore.operators.scoring import apply_cuts, join_scores
+
+    log = golden_log(spark, DIRTY)
+    metrics = customer_metrics(line_items(log))
+    scored = apply_cuts(metrics, quartile_cuts(metrics))
+    recency = scored.select("customer_id", "purchase_date", "recency_score")
+    monetary = scored.select("customer_id", "total_price", "monetary_score")
+    frequency = scored.select("customer_id", "frequency_score")
+    assert codes(join_scores(recency, monetary, frequency)) == DIRTY_CODES
