@@ -286,3 +286,8 @@ def rfm_from_orders(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
     from basketscore.operators.orders import order_metrics
 
     return plans.rfm_from_metrics(order_metrics(*_order_tables(spark, root), as_of))
+
+
+def join_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Scores from three per-metric aggregates joined on the customer (equal to ``rfm``)."""
+    return plans.rfm_three_aggregates(_lines(spark, root, keep=()), as_of)

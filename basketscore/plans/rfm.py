@@ -101,3 +101,37 @@ def segment_summary(scores: DataFrame, totals: DataFrame | None = None) -> DataF
         "total_price",
         (F.col("customers") / all_customers).alias("share"),
     )
+
+
+def rfm_three_aggregates(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Scores built the long way: one aggregate per metric, each scored against its own
+    cut points, then joined on the customer.
+
+    Returns the same rows as :func:`rfm_from_lines`; it costs three shuffles of the
+    lines and two joins where the flagship plan needs one aggregate and no join.
+    """
+    from basketscore.functions.dates import days_since
+    from basketscore.operators.quantiles import exact_cuts
+    from basketscore.operators.scoring import join_scores
+    from basketscore.functions.scoring import score_fewer_is_better, score_more_is_better
+
+    recency = lines.groupBy("customer_id").agg(F.max("purchase_date").alias("purchase_date"))
+    recency = recency.withColumn("days", days_since(F.col("purchase_date"), as_of))
+    monetary = lines.groupBy("customer_id").agg(F.sum("amount").alias("total"))
+    monetary = monetary.withColumn("total_price", F.col("total").cast("double"))
+    frequency = lines.groupBy("customer_id").agg(F.count("customer_id").alias("frequency"))
+
+    def scored(df: DataFrame, metric: str, column: str, rule, name: str) -> DataFrame:
+        values = df.select(F.lit(metric).alias("metric"), F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+        cuts = exact_cuts(values, ["metric"]).groupBy().agg(
+            *[F.max(F.when(F.col("k") == F.lit(i), F.col("cut"))).alias(f"c{i}") for i in range(3)]
+        )
+        table = cuts.select(F.struct("c0", "c1", "c2").alias("c")).scalar()
+        bound = df.withColumn("_c", table)
+        score = rule(F.col(column), F.col("_c.c0"), F.col("_c.c1"), F.col("_c.c2"))
+        return bound.withColumn(name, score).drop("_c")
+
+    r = scored(recency, "recency", "days", score_fewer_is_better, "recency_score")
+    m = scored(monetary, "monetary", "total", score_more_is_better, "monetary_score")
+    f = scored(frequency, "frequency", "frequency", score_more_is_better, "frequency_score")
+    return join_scores(r, m, f)

@@ -9,6 +9,7 @@ from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
     ("rfm", jobs.rfm, statements.CUSTOMER_RFM_SCORES_SQL),
+    ("join_scores", jobs.join_scores, statements.CUSTOMER_RFM_SCORES_SQL),
     ("line_items", jobs.line_items_table, statements.LOG_LINE_ITEMS_SQL),
     ("customer_metrics", jobs.customer_metrics, statements.CUSTOMER_METRICS_SQL),
     ("last_purchase", jobs.last_purchase, statements.LAST_PURCHASE_SQL),
