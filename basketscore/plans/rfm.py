@@ -63,8 +63,12 @@ def rfm(
 
 
 def rfm_distinct_records(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """As :func:`rfm`, after collapsing records with identical key and value bytes."""
-    return rfm(records.dropDuplicates(["key", "value"]), as_of)
+    """As :func:`rfm`, after collapsing records with identical key and value bytes.
+
+    Only ``key`` and ``value`` cross the shuffle of the exact de-duplication; partial
+    aggregation drops repeats inside each input partition first.
+    """
+    return rfm(records.select("key", "value").dropDuplicates(), as_of)
 
 
 def daily_batch_rfm(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
