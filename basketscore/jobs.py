@@ -113,10 +113,6 @@ def line_items_table(spark: SparkSession, root: str) -> DataFrame:
     return _lines(spark, root)
 
 
-def _log_lines_frame(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root)
-
-
 def parse_transaction(spark: SparkSession, root: str) -> DataFrame:
     from basketscore.operators.transactions import parse_transactions
 
