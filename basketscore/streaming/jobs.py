@@ -28,6 +28,7 @@ from basketscore.plans.rfm import rfm_from_lines
 from basketscore.operators.transactions import line_items
 from basketscore.sinks.files import write_scores
 from basketscore.sinks.results import ResultTable
+from basketscore.sinks.tables import write_quarantine
 
 
 def score_batch(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -41,17 +42,21 @@ def drain_and_score(
     checkpoint: str,
     as_of: dt.date = DEFAULT_AS_OF,
     query_name: str | None = None,
+    quarantine_path: str | None = None,
 ) -> list[int]:
     """Score everything available on ``stream`` and append it to ``results``, then stop.
 
-    Returns the ids of the micro-batches that were scored (none when nothing new had
-    arrived since the checkpoint).
+    Records that yield no line are appended to ``quarantine_path`` when it is given;
+    they never stop the job. Returns the ids of the micro-batches that were scored (none
+    when nothing new had arrived since the checkpoint).
     """
     seen: list[int] = []
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if quarantine_path:
+            write_quarantine(batch, quarantine_path)
         results.append(score_batch(batch, as_of))
         seen.append(batch_id)
 

@@ -120,3 +120,45 @@ def test_failed_publish_scores_nothing(spark, tmp_dir):
     outcome = daily_run(spark, fetches, topic, results)
     assert not outcome.published and outcome.scores is None
     assert results.read(spark).count() == 0
+
+
+def test_archive_rerun_appends_nothing(spark, tmp_dir):
+    from basketscore.sinks.tables import append_archive
+
+    path = os.path.join(tmp_dir, "archive")
+    log = golden_log(spark, range(1, 16))
+    first = append_archive(spark, log, path)
+    assert first.count() == 14  # every object record; the broken value is not archived
+    assert append_archive(spark, log, path).count() == 0
+    more = append_archive(spark, golden_log(spark, [1, 2]).unionByName(log_frame(spark, [("99", value_of("z", "1/2/2024", []))])), path)
+    assert [(r.product, r.customer_id, r.purchase_date) for r in more.collect()] == [("[]", "z", "1/2/2024")]
+
+
+def test_resume_run_commits_after_append(spark, tmp_dir):
+    from basketscore.plans.pipeline import resume_run
+
+    log = golden_log(spark, range(1, 11))
+    positions = os.path.join(tmp_dir, "positions")
+    # Made-up commits: partition 0 was read up to offset 1002, partition 1 never.
+    spark.createDataFrame(
+        [("rfm-scorer", "shop.transactions", 0, 1002, dt.datetime(2024, 8, 1, tzinfo=dt.timezone.utc))],
+        "group_id string, topic string, partition int, next_offset long, committed_at timestamp",
+    ).write.parquet(positions)
+    results = ResultTable(path=os.path.join(tmp_dir, "results"))
+    appended = resume_run(spark, log, positions, results, committed_at=dt.datetime(2024, 8, 26, tzinfo=dt.timezone.utc))
+    assert appended.count() > 0
+    latest = {(r.partition): r.next_offset for r in spark.read.parquet(positions).where("committed_at >= '2024-08-26'").collect()}
+    assert latest == {0: 1005, 1: 1005}
+    again = resume_run(spark, log, positions, results, committed_at=dt.datetime(2024, 8, 27, tzinfo=dt.timezone.utc))
+    assert again.count() == 0
+
+
+def test_quarantine_and_lines_tables(spark, tmp_dir):
+    from basketscore.sinks.tables import write_line_items, write_quarantine
+
+    log = golden_log(spark, range(1, 16))
+    write_quarantine(log, os.path.join(tmp_dir, "q"))
+    write_line_items(log, os.path.join(tmp_dir, "lines"))
+    reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(tmp_dir, "q")).collect())
+    assert reasons == ["no_items", "not_object"]
+    assert spark.read.parquet(os.path.join(tmp_dir, "lines")).count() == 22
