@@ -53,6 +53,11 @@ def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: in
 
     ``k`` is the 0-based index into ``probs``. Keys without values give no rows.
     """
+    if not keys:
+        # A literal key would be constant-folded and turn the joins below into cross
+        # joins; a key produced by a generator stays an equi-join key.
+        keyed = values.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_all")))))
+        return exact_cuts(keyed, ["_all"], probs, accuracy).drop("_all")
     margin = 4.0 / accuracy
     grid: list[float] = []
     for p in probs:

@@ -126,8 +126,8 @@ def rfm_three_aggregates(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
     frequency = lines.groupBy("customer_id").agg(F.count("customer_id").alias("frequency"))
 
     def scored(df: DataFrame, metric: str, column: str, rule, name: str) -> DataFrame:
-        values = df.select(F.lit(metric).alias("metric"), F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-        cuts = exact_cuts(values, ["metric"]).groupBy().agg(
+        values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+        cuts = exact_cuts(values, []).groupBy().agg(
             *[F.max(F.when(F.col("k") == F.lit(i), F.col("cut"))).alias(f"c{i}") for i in range(3)]
         )
         table = cuts.select(F.struct("c0", "c1", "c2").alias("c")).scalar()

@@ -162,3 +162,18 @@ def test_quarantine_and_lines_tables(spark, tmp_dir):
     reasons = sorted(r.reason for r in spark.read.parquet(os.path.join(tmp_dir, "q")).collect())
     assert reasons == ["no_items", "not_object"]
     assert spark.read.parquet(os.path.join(tmp_dir, "lines")).count() == 22
+
+
+def test_stream_read_equals_batch_read(spark, sf001, tmp_dir):
+    from basketscore.sources.log import decode_records, read_log_stream
+
+    path = os.path.join(sf001, "txn_log.parquet")
+    stream = decode_records(read_log_stream(spark, path))
+    out = os.path.join(tmp_dir, "streamed")
+    q = (stream.writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(tmp_dir, "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    streamed = spark.read.parquet(out)
+    batch = decode_records(read_log(spark, path))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
