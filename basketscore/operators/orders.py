@@ -17,9 +17,13 @@ def priced_lines(lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Line rows whose part exists, with name, price and whole-number quantity.
     Repeated line rows are kept; Spark picks the join strategy from the sizes."""
     parts = part.select("p_partkey", F.col("p_name").alias("name"), F.col("p_retailprice").alias("price"))
-    lines = lineitem.select("l_orderkey", "l_partkey", F.col("l_quantity").cast("int").alias("quantity"))
+    lines = lineitem.select("l_orderkey", "l_partkey", F.col("l_quantity").alias("raw_quantity"))
     return lines.join(parts, lines["l_partkey"] == parts["p_partkey"]).select(
-        "l_orderkey", "name", F.col("price").cast("double").alias("price"), "quantity"
+        "l_orderkey",
+        "name",
+        F.col("price").cast("double").alias("price"),
+        F.col("raw_quantity").cast("int").alias("quantity"),
+        F.col("raw_quantity").cast("double").alias("raw_quantity"),
     )
 
 
@@ -52,7 +56,7 @@ def order_lines(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> Data
     The result has one row per order with ``lines`` and ``amount`` totals.
     """
     priced = priced_lines(lineitem, part).select(
-        "l_orderkey", line_amount(F.col("quantity"), F.col("price")).alias("amount")
+        "l_orderkey", line_amount(F.col("raw_quantity"), F.col("price")).alias("amount")
     )
     per_order = priced.groupBy("l_orderkey").agg(F.count("*").alias("lines"), F.sum("amount").alias("amount"))
     heads = orders.select(
