@@ -22,7 +22,7 @@ def priced_lines(lineitem: DataFrame, part: DataFrame) -> DataFrame:
         "l_orderkey",
         "name",
         F.col("price").cast("double").alias("price"),
-        F.col("raw_quantity").cast("int").alias("quantity"),
+        F.col("raw_quantity").try_cast("int").alias("quantity"),
         F.col("raw_quantity").cast("double").alias("raw_quantity"),
     )
 
