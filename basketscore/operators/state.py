@@ -69,12 +69,9 @@ class StateStore:
         self.root = root.rstrip("/")
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+        from basketscore.catalog import path_exists
+
+        return self.spark.read.parquet(self.root) if path_exists(self.spark, self.root) else None
 
     def latest_version(self) -> int | None:
         versions = self._versions()

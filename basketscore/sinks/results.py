@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketscore.catalog import path_exists
 from basketscore.operators.results import result_text, typed_results, with_consecutive_ids
 
 RESULT_SCHEMA = T.StructType(
@@ -70,12 +71,9 @@ class ResultTable:
                 numPartitions=self.num_partitions,
                 properties=self.properties,
             )
-        try:
-            return spark.read.schema(RESULT_SCHEMA).parquet(self.path)
-        except Exception as err:  # an absent folder is an empty table
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return spark.createDataFrame([], RESULT_SCHEMA)
-            raise
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], RESULT_SCHEMA)
+        return spark.read.schema(RESULT_SCHEMA).parquet(self.path)
 
     def read_typed(self, spark: SparkSession) -> DataFrame:
         return typed_results(self.read(spark))

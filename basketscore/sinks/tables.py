@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscore.catalog import path_exists
 from basketscore.operators.archive import ARCHIVE_COLUMNS, new_transactions
 from basketscore.operators.audit import log_quarantine
 from basketscore.operators.positions import next_commits
@@ -16,12 +17,7 @@ from basketscore.operators.transactions import line_items
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def write_line_items(records: DataFrame, path: str) -> None:

@@ -78,7 +78,9 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *, bootstrap_s
     reader = spark.readStream.schema(LOG_SCHEMA)
     for k, v in extra.items():
         reader = reader.option(k, str(v))
-    if not _is_directory(spark, path):
+    from basketscore.catalog import is_directory
+
+    if not is_directory(spark, path):
         # A stream source watches a folder; a log kept as one file is read through
         # its folder with a filter on the file name.
         parent, name = path.rstrip("/").rsplit("/", 1)
@@ -86,13 +88,6 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *, bootstrap_s
     return reader.parquet(path)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory()
-
-
 def decode_records(records: DataFrame) -> DataFrame:
     """Key and value bytes as UTF-8 text, with the record's position and time."""
     return records.select(
