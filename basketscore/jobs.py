@@ -287,3 +287,17 @@ def rfm_from_orders(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_
 def join_scores(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Scores from three per-metric aggregates joined on the customer (equal to ``rfm``)."""
     return plans.rfm_three_aggregates(_lines(spark, root, keep=()), as_of)
+
+
+def arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Log records per lag bucket between purchase day and arrival day."""
+    from basketscore.operators.quality import arrival_lag as lag
+
+    return lag(_log(spark, root))
+
+
+def customer_id_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids that differ only in spacing, leading zeros or number vs. text."""
+    from basketscore.operators.quality import customer_id_variants as variants
+
+    return variants(_log(spark, root))

@@ -219,3 +219,32 @@ FROM transactions WHERE date_text IS NOT NULL""",
 #: Every record with key and value decoded as text.
 DECODED_LOG_SQL = """SELECT decode(key) AS key, CASE WHEN value IS NOT NULL THEN decode(value) END AS value,
        topic, "partition", "offset", "timestamp" FROM txn_log"""
+
+#: Records per lag bucket between purchase day and arrival day (UTC).
+ARRIVAL_LAG_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT lag, count(*) AS records, min(lag_days) AS min_days, max(lag_days) AS max_days FROM (
+  SELECT lag_days,
+         CASE WHEN lag_days IS NULL THEN 'no_date' WHEN lag_days < 0 THEN 'future' WHEN lag_days = 0 THEN 'same_day'
+              WHEN lag_days <= 3 THEN '1-3_days' WHEN lag_days <= 30 THEN '4-30_days'
+              WHEN lag_days <= 365 THEN '31-365_days' ELSE 'over_a_year' END AS lag
+  FROM (
+    SELECT date_diff('day',
+             CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                  THEN CAST(try_strptime(date_text, '%m/%d/%Y') AS DATE) END,
+             CAST(timezone('UTC', "timestamp") AS DATE)) AS lag_days
+    FROM transactions
+  )
+) GROUP BY lag""",
+)
+
+#: Customer ids written in more than one way, by normalized id.
+CUSTOMER_ID_VARIANTS_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT customer, list_sort(list(DISTINCT customer_id)) AS variants, count(*) AS records FROM (
+  SELECT customer_id,
+         CASE WHEN regexp_full_match(trim(customer_id), '[0-9]+')
+              THEN regexp_replace(trim(customer_id), '^0+([0-9])', '\\1') ELSE trim(customer_id) END AS customer
+  FROM transactions WHERE customer_id IS NOT NULL
+) GROUP BY customer HAVING count(DISTINCT customer_id) > 1""",
+)

@@ -36,6 +36,8 @@ CASES = [
     ("daily_batch_rfm", jobs.daily_batch_rfm, statements.DAILY_BATCH_SCORES_SQL),
     ("parse_purchase_date", jobs.parse_purchase_date, statements.PURCHASE_DATES_SQL),
     ("log_read", jobs.log_read, statements.DECODED_LOG_SQL),
+    ("arrival_lag", jobs.arrival_lag, statements.ARRIVAL_LAG_SQL),
+    ("customer_id_variants", jobs.customer_id_variants, statements.CUSTOMER_ID_VARIANTS_SQL),
 ]
 
 TABLES = ["txn_log", "rfm_table", "read_positions", "feed_fetches", "orders", "lineitem", "part"]
