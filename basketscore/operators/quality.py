@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import parse_purchase_date, utc_date
-from basketscore.operators.transactions import parse_transactions
+from basketscore.operators.transactions import keep_where, parse_transactions
 
 #: Lag buckets in days from purchase to arrival (arrival day minus purchase day).
 LAG_BUCKETS = (
@@ -65,7 +65,7 @@ def customer_id_variants(records: DataFrame) -> DataFrame:
     ``records`` (records using any spelling).
     """
     tx = parse_transactions(records).select("customer_id")
-    named = tx.where(F.col("customer_id").isNotNull())
+    named = keep_where(tx.withColumn("_named", F.col("customer_id").isNotNull()), "_named")
     grouped = named.groupBy(normalized_customer(F.col("customer_id")).alias("customer")).agg(
         F.array_sort(F.collect_set("customer_id")).alias("variants"),
         F.count("*").alias("records"),
