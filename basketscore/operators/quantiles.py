@@ -16,6 +16,9 @@ customer. :func:`exact_cuts` therefore selects in two stages that stay distribut
    plus one pair that counts all values below the window. Only these pairs, about
    ``8n / accuracy`` of them per cut, are ranked by a window function; the running
    count reaches the target rank at the exact cut.
+3. Each cut checks that its target rank lay inside its window. A cut that missed is
+   computed again with ``percentile_disc`` over its own group only; normally no cut
+   misses, the set of groups to redo is empty and adaptive execution drops that branch.
 
 No task ever sees all values and nothing is collected to the driver; the result is a
 lazy DataFrame that the scoring plan consumes as a scalar subquery or a join.
@@ -48,20 +51,25 @@ def metric_values(metrics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
-def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = EXACT_SKETCH_ACCURACY) -> DataFrame:
+def exact_cuts(
+    values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = EXACT_SKETCH_ACCURACY, margin: float = 4.0
+) -> DataFrame:
     """Exact discrete quantiles of ``v`` per ``keys``: columns ``keys``, ``k``, ``cut``.
 
-    ``k`` is the 0-based index into ``probs``. Keys without values give no rows.
+    ``k`` is the 0-based index into ``probs``. Keys without values give no rows. The
+    value window around each target rank spans ``margin`` times the sketch's rank
+    error on each side; a cut whose target rank is not inside its window is computed
+    again by ``percentile_disc`` over its own group only.
     """
     if not keys:
         # A literal key would be constant-folded and turn the joins below into cross
         # joins; a key produced by a generator stays an equi-join key.
         keyed = values.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_all")))))
-        return exact_cuts(keyed, ["_all"], probs, accuracy).drop("_all")
-    margin = 4.0 / accuracy
+        return exact_cuts(keyed, ["_all"], probs, accuracy, margin).drop("_all")
+    width = margin / accuracy
     grid: list[float] = []
     for p in probs:
-        grid += [max(0.0, p - margin), min(1.0, p + margin)]
+        grid += [max(0.0, p - width), min(1.0, p + width)]
     stats = values.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", grid, accuracy).alias("bounds"),
@@ -88,6 +96,7 @@ def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: in
                 *[
                     F.struct(
                         F.lit(i).alias("k"),
+                        F.lit(p).alias("p"),
                         F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long").alias("target"),
                     )
                     for i, p in enumerate(probs)
@@ -95,13 +104,29 @@ def exact_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: in
             )
         ),
     )
-    ranked = counted.join(F.broadcast(targets), keys + ["k"])
+    ranked = counted.join(F.broadcast(targets.drop("p")), keys + ["k"])
     w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = ranked.withColumn("reach", F.sum("c").over(w))
     hit = (F.col("reach") >= F.col("target")) & F.col("v").isNotNull()
-    return ranked.where(hit).groupBy(*keys, "k").agg(F.min("v").alias("cut"))
+    found = ranked.groupBy(*keys, "k").agg(
+        F.min(F.when(hit, F.col("v"))).alias("cut"),
+        F.max(F.when(F.col("v").isNull(), F.col("reach"))).alias("below"),
+    )
+    checked = targets.join(found, keys + ["k"], "left")
+    inside = F.col("cut").isNotNull() & (F.coalesce(F.col("below"), F.lit(0)) < F.col("target"))
+    good = checked.where(inside).select(*keys, "k", "cut")
+
+    # Cuts whose target fell outside the window: exact ranks over their own group.
+    missed = checked.where(~inside).select(*keys, "k", "p")
+    again = values.join(F.broadcast(missed.select(*keys).distinct()), keys).groupBy(*keys).agg(
+        *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v)").alias(f"q{i}") for i, p in enumerate(probs)]
+    )
+    redone = missed.join(again, keys).select(
+        *keys, "k", F.element_at(F.array(*[F.col(f"q{i}") for i in range(len(probs))]), F.col("k") + 1).alias("cut")
+    )
+    return good.unionByName(redone)
 
 
 def approx_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = APPROX_ACCURACY) -> DataFrame:
