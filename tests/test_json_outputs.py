@@ -184,3 +184,17 @@ def test_transaction_archive_matches_python(spark, sf001):
                 x["price"] = float(x["price"])
         got.add((json.dumps(items), r.customer_id, r.purchase_date))
     assert got == expected
+
+
+def test_parse_items_matches_python(spark, sf001):
+    got = {(r.partition, r.offset): r.items for r in jobs.parse_items(spark, sf001).collect()}
+    for rec in _table(sf001, "txn_log"):
+        ok, v = _loads(rec["value"].decode("utf-8")) if rec["value"] is not None else (False, None)
+        product = v.get("product") if ok and isinstance(v, dict) else None
+        if isinstance(product, str) or product is None:
+            expected = _items_of(product) if product is not None else None
+        else:
+            expected = _items_of(json.dumps(product))
+        items = got[(rec["partition"], rec["offset"])]
+        actual = None if items is None else [None if x is None else {"name": x.name, "price": x.price, "quantity": x.quantity} for x in items]
+        assert actual == expected, (rec["partition"], rec["offset"])
