@@ -114,3 +114,27 @@ def test_items_json_is_canonical(spark):
     df = spark.createDataFrame([('[{"quantity": 1, "price": 3, "name": "a\\"b"}, null, {"name": "c", "price": 1e-5}]',), ("null",)], "p string")
     got = [r.j for r in df.select(items_json(parse_items(F.col("p"))).alias("j")).collect()]
     assert got == ['[{"name":"a\\"b","price":3.0,"quantity":1},null,{"name":"c","price":0.00001,"quantity":null}]', "null"]
+
+
+def test_encoding_round_trip(spark):
+    from basketscore.sources.log import decode_records, encode_records, kafka_options
+
+    # Made-up transactions for the test.
+    rows = spark.createDataFrame(
+        [(1, "c1", "08/01/2024", '[{"name": "a", "price": 2.5, "quantity": 2}]'), (2, None, None, None)],
+        "transaction_id long, customer_id string, purchase_date string, product string",
+    )
+    encoded = encode_records(rows.withColumn("product", F.from_json("product", "array<struct<name:string,price:double,quantity:int>>")))
+    as_log = encoded.select(
+        F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    decoded = {r.key: r for r in decode_records(as_log).collect()}
+    assert set(decoded) == {"1", "2"}
+    back = {r.key: r for r in parse_transactions(as_log).select(F.col("key").cast("string").alias("key"), "customer_id", "purchase_date", "product").collect()}
+    assert (back["1"].customer_id, back["1"].purchase_date) == ("c1", "08/01/2024")
+    assert back["1"].product == '[{"name":"a","price":2.5,"quantity":2}]'
+    assert (back["2"].customer_id, back["2"].purchase_date, back["2"].product) == (None, None, None)
+    opts = kafka_options("b:9092", "shop.transactions", minPartitions=64)
+    assert opts["subscribe"] == "shop.transactions" and opts["startingOffsets"] == "earliest" and opts["minPartitions"] == "64"
