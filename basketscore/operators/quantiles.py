@@ -104,17 +104,20 @@ def exact_cuts(
             )
         ),
     )
-    ranked = counted.join(F.broadcast(targets.drop("p")), keys + ["k"])
+    ranked = counted.join(F.broadcast(targets), keys + ["k"])
     w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     ranked = ranked.withColumn("reach", F.sum("c").over(w))
     hit = (F.col("reach") >= F.col("target")) & F.col("v").isNotNull()
-    found = ranked.groupBy(*keys, "k").agg(
+    # Every window holds at least its upper bound (the sketch returns actual values),
+    # so every cut has rows here.
+    checked = ranked.groupBy(*keys, "k").agg(
         F.min(F.when(hit, F.col("v"))).alias("cut"),
         F.max(F.when(F.col("v").isNull(), F.col("reach"))).alias("below"),
+        F.max("target").alias("target"),
+        F.max("p").alias("p"),
     )
-    checked = targets.join(found, keys + ["k"], "left")
     inside = F.col("cut").isNotNull() & (F.coalesce(F.col("below"), F.lit(0)) < F.col("target"))
     good = checked.where(inside).select(*keys, "k", "cut")
 
