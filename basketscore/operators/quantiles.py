@@ -80,31 +80,19 @@ def exact_cuts(
 
     # Per cut k, a value below the window counts under a NULL marker, a value inside it
     # under itself, and a value above it not at all. Partial aggregation collapses the
-    # markers before the shuffle.
+    # markers before the shuffle. Each row also carries its cut's target rank.
+    target_of = F.array(*[F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long") for p in probs])
+
     def mark(k):
-        return F.when(v < b[k * 2], F.struct(k.alias("k"), F.lit(None).cast("double").alias("v"))).when(
-            v <= b[k * 2 + 1], F.struct(k.alias("k"), v.alias("v"))
-        )
+        target = F.element_at(target_of, k + 1)
+        below = F.struct(k.alias("k"), F.lit(None).cast("double").alias("v"), target.alias("target"))
+        inside = F.struct(k.alias("k"), v.alias("v"), target.alias("target"))
+        return F.when(v < b[k * 2], below).when(v <= b[k * 2 + 1], inside)
 
     marks = F.filter(F.transform(F.sequence(F.lit(0), F.lit(len(probs) - 1)), mark), lambda x: x.isNotNull())
-    counted = joined.select(*keys, F.inline(marks)).groupBy(*keys, "k", "v").agg(F.count("*").alias("c"))
-
-    targets = stats.select(
-        *keys,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("k"),
-                        F.lit(p).alias("p"),
-                        F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long").alias("target"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ),
+    ranked = joined.select(*keys, F.inline(marks)).groupBy(*keys, "k", "v").agg(
+        F.count("*").alias("c"), F.max("target").alias("target")
     )
-    ranked = counted.join(F.broadcast(targets), keys + ["k"])
     w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -116,13 +104,12 @@ def exact_cuts(
         F.min(F.when(hit, F.col("v"))).alias("cut"),
         F.max(F.when(F.col("v").isNull(), F.col("reach"))).alias("below"),
         F.max("target").alias("target"),
-        F.max("p").alias("p"),
     )
     inside = F.col("cut").isNotNull() & (F.coalesce(F.col("below"), F.lit(0)) < F.col("target"))
     good = checked.where(inside).select(*keys, "k", "cut")
 
     # Cuts whose target fell outside the window: exact ranks over their own group.
-    missed = checked.where(~inside).select(*keys, "k", "p")
+    missed = checked.where(~inside).select(*keys, "k")
     again = values.join(F.broadcast(missed.select(*keys).distinct()), keys).groupBy(*keys).agg(
         *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v)").alias(f"q{i}") for i, p in enumerate(probs)]
     )
