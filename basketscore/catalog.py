@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,11 +46,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the checkpoint folder for one run of a job."""
-    return os.path.join(checkpoint_dir(spark), f"{label}-{uuid.uuid4().hex}")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object stores)."""
     jvm = spark.sparkContext._jvm

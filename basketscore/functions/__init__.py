@@ -15,7 +15,6 @@ from basketscore.functions.json import (
     items_json,
     parse_items,
     parse_record,
-    record_fields,
 )
 from basketscore.functions.money import cents_text, line_amount, unrounded_amount
 from basketscore.functions.scoring import rfm_code, score_fewer_is_better, score_more_is_better
@@ -34,7 +33,6 @@ __all__ = [
     "parse_items",
     "parse_purchase_date",
     "parse_record",
-    "record_fields",
     "rfm_code",
     "score_fewer_is_better",
     "score_more_is_better",

@@ -55,22 +55,6 @@ def variant_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def record_fields(value: Column) -> tuple[Column, Column, Column, Column]:
-    """``(is_object, customer_id, purchase_date text, product text)`` of a record value.
-
-    ``customer_id`` is a string's content or a number's JSON text (7 gives ``'7'``),
-    never trimmed. ``purchase_date`` is a string's content, else NULL. ``product`` is the
-    field's JSON text, or a string's content. All three are NULL unless the value is a
-    JSON object.
-    """
-    parsed = parse_record(value)
-    obj = is_json_object(parsed)
-    customer = F.when(obj, parsed["customer_id"])
-    date_text = F.when(obj, variant_string(parsed["purchase_date"]))
-    product = F.when(obj, parsed["product"])
-    return obj, customer, date_text, product
-
-
 def parse_items(product: Column) -> Column:
     """Read product JSON text as ``array<struct<name, price, quantity>>``.
 
@@ -81,13 +65,6 @@ def parse_items(product: Column) -> Column:
     return F.from_json(product, ITEMS_SCHEMA)
 
 
-def json_text(v: Column) -> Column:
-    """JSON text of a variant, with a string given as its content, NULL for JSON null."""
-    return F.when(F.is_variant_null(v) | v.isNull(), F.lit(None).cast("string")).otherwise(
-        F.coalesce(variant_string(v), F.to_json(v))
-    )
-
-
 def variant_id_text(v: Column) -> Column:
     """An id field as text: a number's JSON text or a string's content, else NULL."""
     kind = F.schema_of_variant(v)

@@ -29,15 +29,6 @@ def unrounded_amount(quantity: Column, price: Column) -> Column:
     return (quantity * price).try_cast(WIDE_TYPE)
 
 
-def exact_total(amount: Column) -> Column:
-    """Order-independent sum of decimal amounts; NULL when every amount is NULL."""
-    return F.sum(amount)
-
-
-def as_double(total: Column) -> Column:
-    return total.cast("double")
-
-
 def cents_text(total: Column) -> Column:
     """A decimal total as text with exactly two decimals (``1238666.90``)."""
     return total.cast("decimal(38,2)").cast("string")

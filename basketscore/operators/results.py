@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import day_text
+from basketscore.functions.money import cents_text
 
 TEXT_COLUMNS = (
     "customer_id",
@@ -100,7 +101,7 @@ def result_text(scored: DataFrame) -> DataFrame:
     return scored.select(
         F.col("customer_id").cast("string").alias("customer_id"),
         day_text(F.col("purchase_date")).alias("purchase_date"),
-        total.cast("decimal(38,2)").cast("string").alias("total_price"),
+        cents_text(total).alias("total_price"),
         F.col("recency_score").cast("string").alias("recency_score"),
         F.col("frequency_score").cast("string").alias("frequency_score"),
         F.col("monetary_score").cast("string").alias("monetary_score"),

@@ -177,3 +177,18 @@ def test_stream_read_equals_batch_read(spark, sf001, tmp_dir):
     batch = decode_records(read_log(spark, path))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_json_files_flatten_keeps_transaction_id(spark, tmp_dir):
+    from basketscore.sources.json_files import flatten_file_items, json_scan
+
+    # A made-up feed file: one array per line.
+    path = os.path.join(tmp_dir, "feed.json")
+    with open(path, "w") as fh:
+        fh.write(json.dumps([
+            {"transaction_id": 1, "customer_id": "c1", "purchase_date": "08/01/2024",
+             "product": [{"name": "a", "price": 1.5, "quantity": 2}, {"name": "b", "price": 2.0, "quantity": 1}]},
+            {"transaction_id": 2, "customer_id": "c2", "purchase_date": "08/02/2024", "product": []},
+        ]) + "\n")
+    rows = sorted((r.transaction_id, r.name, r.customer_id) for r in flatten_file_items(json_scan(spark, path)).collect())
+    assert rows == [(1, "a", "c1"), (1, "b", "c1")]
