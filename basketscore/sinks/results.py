@@ -7,11 +7,13 @@ same ids (see ``operators.results.with_consecutive_ids``).
 
 A JDBC append is at least once: if a task fails after some rows were inserted, the
 retried task inserts them again, which shows up as retry duplicates. The Parquet store
-commits each append as one job, so a failed append leaves no rows behind.
+commits each append as one job into its own ``batch=<key>`` folder, so a failed append
+leaves no rows behind and a repeated key (a replayed micro-batch) is stored once.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,12 +75,15 @@ class ResultTable:
             )
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], RESULT_SCHEMA)
-        return spark.read.schema(RESULT_SCHEMA).parquet(self.path)
+        return spark.read.parquet(self.path).select(*RESULT_SCHEMA.fieldNames())
 
     def read_typed(self, spark: SparkSession) -> DataFrame:
         return typed_results(self.read(spark))
 
-    def _write(self, rows: DataFrame) -> None:
+    def _batch_dir(self, key: str) -> str:
+        return f"{self.path.rstrip('/')}/batch={key}"
+
+    def _write(self, rows: DataFrame, key: str) -> None:
         if self.url is not None:
             props = dict(self.properties)
             props["batchsize"] = str(self.batch_size)
@@ -87,19 +92,30 @@ class ResultTable:
                 props["numPartitions"] = str(self.num_partitions)
             rows.write.jdbc(self.url, self.table, mode="append", properties=props)
         else:
-            rows.write.mode("append").parquet(self.path)
+            rows.write.mode("append").parquet(self._batch_dir(key))
+
+    def import_rows(self, stored: DataFrame, key: str = "imported") -> None:
+        """Store rows that already have ids and text columns (for example an existing
+        result table) as they are."""
+        self._write(stored.select(*RESULT_SCHEMA.fieldNames()), key)
 
-    def append(self, scored: DataFrame) -> DataFrame:
+    def append(self, scored: DataFrame, batch_key: str | None = None) -> DataFrame:
         """Append ``scored`` customers (the RFM result, optionally with the exact
         ``total``) and return the appended rows as stored text.
 
         The table is created on first append. New ids start after the largest stored
-        id, which is read once before writing so the returned rows are stable.
+        id, which is read once before writing so the returned rows are stable. In the
+        Parquet store each append is one ``batch=<key>`` folder committed by one job:
+        appending a ``batch_key`` whose folder was committed already writes nothing and
+        returns the stored rows, so a replayed micro-batch is stored once.
         """
         spark = scored.sparkSession
+        key = batch_key or uuid.uuid4().hex
+        if self.url is None and path_exists(spark, f"{self._batch_dir(key)}/_SUCCESS"):
+            return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())
         after = self.read(spark).select(F.coalesce(F.max("transaction_id"), F.lit(0)).cast("long")).first()[0]
         rows = with_consecutive_ids(result_text(scored), ["customer_id"], int(after))
-        self._write(rows)
+        self._write(rows, key)
         if self.url is not None:
             return rows
-        return self.read(spark).where(F.col("transaction_id") > F.lit(after))
+        return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())

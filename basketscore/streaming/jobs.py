@@ -17,6 +17,7 @@ Two ways to run it, matching how the job is deployed:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -51,13 +52,16 @@ def drain_and_score(
     when nothing new had arrived since the checkpoint).
     """
     seen: list[int] = []
+    # The checkpoint names the query across restarts, so a replayed batch gets the same
+    # key and the result table stores it once.
+    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         if quarantine_path:
             write_quarantine(batch, quarantine_path)
-        results.append(score_batch(batch, as_of))
+        results.append(score_batch(batch, as_of), batch_key=f"{stream_key}-{batch_id}")
         seen.append(batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True)

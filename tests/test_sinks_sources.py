@@ -192,3 +192,14 @@ def test_json_files_flatten_keeps_transaction_id(spark, tmp_dir):
         ]) + "\n")
     rows = sorted((r.transaction_id, r.name, r.customer_id) for r in flatten_file_items(json_scan(spark, path)).collect())
     assert rows == [(1, "a", "c1"), (1, "b", "c1")]
+
+
+def test_replayed_batch_is_stored_once(spark, tmp_dir):
+    table = ResultTable(path=os.path.join(tmp_dir, "results"))
+    scores = rfm(golden_log(spark, range(1, 11)))
+    first = sorted(r.transaction_id for r in table.append(scores, batch_key="q-0").collect())
+    again = sorted(r.transaction_id for r in table.append(scores, batch_key="q-0").collect())
+    assert first == again == list(range(1, 9))
+    assert table.read(spark).count() == 8
+    table.append(scores, batch_key="q-1")
+    assert table.read(spark).count() == 16
