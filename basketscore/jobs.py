@@ -56,18 +56,22 @@ def customer_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 
 def last_purchase(spark: SparkSession, root: str) -> DataFrame:
+    """Latest valid purchase date per customer over all log lines."""
     return M.last_purchase(_lines(spark, root, keep=()))
 
 
 def line_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Purchased lines per customer (0 for the NULL-customer group)."""
     return M.line_frequency(_lines(spark, root, keep=()))
 
 
 def monetary_total(spark: SparkSession, root: str) -> DataFrame:
+    """Exact sum of cent-rounded line amounts per customer."""
     return M.monetary_total(_lines(spark, root, keep=()))
 
 
 def monetary_unrounded(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of unrounded quantity * price products per customer."""
     return M.monetary_unrounded(_lines(spark, root, keep=()))
 
 
@@ -91,14 +95,17 @@ def _single(spark: SparkSession, root: str, metric: str) -> DataFrame:
 
 
 def recency_score(spark: SparkSession, root: str) -> DataFrame:
+    """Days since the last purchase and the recency score per customer."""
     return _single(spark, root, "recency")
 
 
 def frequency_score(spark: SparkSession, root: str) -> DataFrame:
+    """Line count and the frequency score per customer."""
     return _single(spark, root, "frequency")
 
 
 def monetary_score(spark: SparkSession, root: str) -> DataFrame:
+    """Money spent and the monetary score per customer."""
     return _single(spark, root, "monetary")
 
 
@@ -114,6 +121,7 @@ def line_items_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Customer, raw purchase date and raw product text of every log record."""
     from basketscore.operators.transactions import parse_transactions
 
     tx = parse_transactions(_log(spark, root))
@@ -121,6 +129,7 @@ def parse_transaction(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_items(spark: SparkSession, root: str) -> DataFrame:
+    """The typed item list of every log record."""
     from basketscore.operators.transactions import parse_items as items, parse_transactions
 
     return items(parse_transactions(_log(spark, root))).select("partition", "offset", "items")
@@ -139,6 +148,7 @@ def parse_purchase_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_id(spark: SparkSession, root: str) -> DataFrame:
+    """Every parsed record with a unique 64-bit row id."""
     from basketscore.operators.transactions import parse_transactions, with_row_id
 
     tx = with_row_id(parse_transactions(_log(spark, root)))
@@ -146,6 +156,7 @@ def row_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_read(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the topic with key and value decoded as text."""
     from basketscore.sources.log import decode_records
 
     return decode_records(_log(spark, root))
