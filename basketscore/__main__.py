@@ -2,7 +2,7 @@
 
     python -m basketscore daily  --urls URL[,URL...] --topic DIR --results DIR [--quarantine DIR]
     python -m basketscore score  --topic DIR --results DIR
-    python -m basketscore stream --topic DIR --results DIR --checkpoint DIR
+    python -m basketscore stream --topic DIR --results DIR --checkpoint DIR [--state DIR] [--quarantine DIR]
 
 ``--bootstrap-servers`` switches the topic from a folder to Kafka. The session comes
 from ``spark-submit`` (master, memory and ``spark.checkpoint.dir`` are set there).
@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--quarantine", help="folder for quarantined fetches and elements")
         if name == "stream":
             s.add_argument("--checkpoint", required=True, help="checkpoint folder kept between runs")
+            s.add_argument("--state", help="customer state folder: score the whole history from state, reading only new records")
+            s.add_argument("--quarantine", help="folder for records that yield no line")
     return p
 
 
@@ -59,7 +61,13 @@ def main(argv: list[str] | None = None) -> int:
         print(f"appended {appended.count()} scored customers")
     else:
         stream = read_log_stream(spark, args.topic, bootstrap_servers=args.bootstrap_servers, topic=args.topic_name)
-        batches = drain_and_score(stream, results, args.checkpoint, args.as_of)
+        if args.state:
+            from basketscore.operators.state import StateStore
+            from basketscore.streaming.jobs import drain_with_state
+
+            batches = drain_with_state(stream, StateStore(spark, args.state), results, args.checkpoint, args.as_of)
+        else:
+            batches = drain_and_score(stream, results, args.checkpoint, args.as_of, quarantine_path=args.quarantine)
         print(f"scored micro-batches {batches}")
     return 0
 

@@ -104,3 +104,38 @@ def stream_resume(stream: DataFrame, results: ResultTable, checkpoint: str, as_o
 def stream_snapshot(spark: SparkSession, stream: DataFrame, results: ResultTable, as_of: dt.date = DEFAULT_AS_OF) -> list[int]:
     """Run without a surviving checkpoint: rescore the whole retained log."""
     return drain_and_score(stream, results, fresh_checkpoint(spark, "snapshot"), as_of)
+
+
+def drain_with_state(
+    stream: DataFrame,
+    store,
+    results: ResultTable,
+    checkpoint: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+) -> list[int]:
+    """Score the whole history without replaying the log.
+
+    Each micro-batch's per-customer state (latest date, line count, exact total) is
+    merged into ``store`` (an ``operators.state.StateStore``) under the batch id, and
+    the merged state is scored and appended, so every run appends a full snapshot
+    while reading only new records. A replayed batch id is merged once and stored once.
+    """
+    from basketscore.operators.state import state_metrics, state_of
+    from basketscore.plans.rfm import score_metrics
+    from basketscore.operators.scoring import rfm_result
+
+    seen: list[int] = []
+    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        merged = store.upsert(state_of(line_items(batch, keep=())), batch_id)
+        scored = rfm_result(score_metrics(state_metrics(merged, as_of)), keep=("total",))
+        results.append(scored, batch_key=f"{stream_key}-{batch_id}")
+        seen.append(batch_id)
+
+    stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    return seen

@@ -203,3 +203,22 @@ def test_replayed_batch_is_stored_once(spark, tmp_dir):
     assert table.read(spark).count() == 8
     table.append(scores, batch_key="q-1")
     assert table.read(spark).count() == 16
+
+
+def test_stream_with_state_scores_whole_history(spark, tmp_dir):
+    from basketscore.operators.state import StateStore
+    from basketscore.sources.log import read_log_stream
+    from basketscore.streaming.jobs import drain_with_state
+
+    topic = os.path.join(tmp_dir, "topic")
+    checkpoint = os.path.join(tmp_dir, "ckpt")
+    store = StateStore(spark, os.path.join(tmp_dir, "state"))
+    results = ResultTable(path=os.path.join(tmp_dir, "results"))
+    golden_log(spark, [1, 3, 4, 5]).write.parquet(topic)
+    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == [0]
+    golden_log(spark, [2, 6, 7, 8, 9, 10]).write.mode("append").parquet(topic)
+    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == [1]
+    second = results.read(spark).where(F.col("transaction_id") > 4)
+    expected = {r.customer_id: r.RFM_score for r in rfm(golden_log(spark, range(1, 11))).collect()}
+    assert {r.customer_id: r.RFM_score for r in second.collect()} == expected
+    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == []
