@@ -7,7 +7,6 @@ and do not depend on the order in which partitions are summed.
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 #: Type of one rounded line amount.
 AMOUNT_TYPE = "decimal(18,2)"

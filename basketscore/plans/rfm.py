@@ -88,7 +88,7 @@ def rfm_from_metrics(metrics: DataFrame) -> DataFrame:
     return rfm_result(score_metrics(metrics))
 
 
-def segment_summary(scores: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def segment_summary(scores: DataFrame) -> DataFrame:
     """Customers and money per RFM code, with each code's share of all customers.
 
     ``scores`` must carry ``total`` (exact decimal) or ``total_price``.
