@@ -41,7 +41,9 @@ def apply_cuts(metrics: DataFrame, cuts: DataFrame, by: tuple[str, ...] = ()) ->
         table = cuts.select(F.struct(*cuts.columns).alias("c")).scalar()
         bound = metrics.withColumn("_cuts", table)
         return bound.select(*metrics.columns, *_score_columns(lambda name: F.col("_cuts")[name]))
-    joined = metrics.join(cuts, list(by), "left")
+    # One row of cuts per group (for example per day): bounded by the number of groups,
+    # not by the data, so it is broadcast rather than shuffled against the customers.
+    joined = metrics.join(F.broadcast(cuts), list(by), "left")
     return joined.select(*metrics.columns, *_score_columns(F.col))
 
 
