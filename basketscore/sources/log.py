@@ -36,8 +36,12 @@ def read_log(spark: SparkSession, path: str, min_partitions: int | None = None)
     splits is read as it is, without a shuffle.
     """
     records = spark.read.schema(LOG_SCHEMA).parquet(path)
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read the log as it is
+        return records
+    if splits < wanted:
         records = records.repartition(wanted)
     return records
 
