@@ -8,10 +8,11 @@ interpolated, so every cut is an actual value.
 day counts and line counts but not for money totals, which are nearly unique per
 customer. :func:`exact_cuts` therefore selects in two stages that stay distributed:
 
-1. One aggregation per metric yields ``n`` and, from a mergeable quantile sketch
-   (``percentile_approx``), a narrow value window ``[lo, hi]`` around each target rank.
-   The sketch's rank error is at most ``n / accuracy``; the window is widened to four
-   times that on each side, so it always holds the target value.
+1. Mergeable KLL sketches yield ``n`` and a narrow value window ``[lo, hi]`` around each
+   target rank. The sketches are merged in two levels (per key and partition group,
+   then per key), so no task merges sketches from every partition. The window is four
+   times the sketch's rank error wide on each side, so it holds the target value except
+   with negligible probability.
 2. A second pass collapses the values inside each window to ``(value, count)`` pairs,
    plus one pair that counts all values below the window. Only these pairs, about
    ``8n / accuracy`` of them per cut, are ranked by a window function; the running
@@ -31,9 +32,19 @@ from pyspark.sql import functions as F
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-#: Sketch accuracy of the exact method. Each cut ranks about ``8 / accuracy`` of the
-#: values in its final window.
-EXACT_SKETCH_ACCURACY = 10_000
+#: Size parameter ``k`` of the KLL sketches that narrow the exact selection. Larger
+#: sketches give narrower windows: each cut ranks about ``8 * kll_rank_error(k)`` of
+#: the values (about 0.1% at the default).
+EXACT_SKETCH_ACCURACY = 20_000
+
+#: Partition groups of the first sketch-merge level.
+SKETCH_SALTS = 64
+
+
+def kll_rank_error(k: int) -> float:
+    """Normalized rank error of a KLL sketch of size ``k`` at 99% confidence, as
+    published for the DataSketches implementation Spark uses."""
+    return 2.296 / (k**0.9723)
 
 #: Sketch accuracy of the approximate method: rank error at most ``n / 1000``.
 APPROX_ACCURACY = 1_000
@@ -66,13 +77,22 @@ def exact_cuts(
         # joins; a key produced by a generator stays an equi-join key.
         keyed = values.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_all")))))
         return exact_cuts(keyed, ["_all"], probs, accuracy, margin).drop("_all")
-    width = margin / accuracy
+    width = margin * kll_rank_error(accuracy)
     grid: list[float] = []
     for p in probs:
         grid += [max(0.0, p - width), min(1.0, p + width)]
-    stats = values.groupBy(*keys).agg(
-        F.count("v").alias("n"),
-        F.percentile_approx("v", grid, accuracy).alias("bounds"),
+    # Mergeable KLL sketches, merged in two levels: first per key and partition group,
+    # then per key, so no task merges more than about max(partitions / salts, salts)
+    # sketches however many partitions the values have.
+    salt = F.pmod(F.spark_partition_id(), F.lit(SKETCH_SALTS)).alias("_salt")
+    partial = values.groupBy(*keys, salt).agg(
+        F.kll_sketch_agg_double("v", accuracy).alias("_sk"), F.count("v").alias("_n")
+    )
+    merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", accuracy).alias("_sk"), F.sum("_n").alias("n"))
+    stats = merged.select(
+        *keys,
+        "n",
+        F.array(*[F.kll_sketch_get_quantile_double(F.col("_sk"), F.lit(g)) for g in grid]).alias("bounds"),
     )
     # One row per key: its size is the number of groups times the number of metrics.
     joined = values.join(F.broadcast(stats), keys)
