@@ -35,7 +35,7 @@ def rfm(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 
 
 def rfm_approx(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Flagship scoring with sketch cut points (rank error at most n/1000)."""
+    """Flagship scoring with KLL sketch cut points (rank error about 0.14% of n)."""
     return plans.rfm(_log(spark, root), as_of, method="approx")
 
 
@@ -85,7 +85,7 @@ def exact_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    """Sketch quartile cut points, rank error at most n/1000."""
+    """KLL sketch quartile cut points, rank error about 0.14% of n."""
     return quartiles_by_metric(_metrics(spark, root), method="approx")
 
 

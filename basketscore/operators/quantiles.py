@@ -46,8 +46,8 @@ def kll_rank_error(k: int) -> float:
     published for the DataSketches implementation Spark uses."""
     return 2.296 / (k**0.9723)
 
-#: Sketch accuracy of the approximate method: rank error at most ``n / 1000``.
-APPROX_ACCURACY = 1_000
+#: KLL sketch size of the approximate method: rank error about 0.14% of n.
+APPROX_ACCURACY = 2_000
 
 #: Metric names and the metric columns they are taken from.
 METRICS = (("recency", "days"), ("frequency", "frequency"), ("monetary", "total"))
@@ -140,12 +140,18 @@ def exact_cuts(
 
 
 def approx_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = APPROX_ACCURACY) -> DataFrame:
-    """Approximate quantiles per ``keys`` from a mergeable sketch: ``keys``, ``k``, ``cut``.
+    """Approximate quantiles per ``keys`` from mergeable KLL sketches of size
+    ``accuracy``: columns ``keys``, ``k``, ``cut``.
 
-    Each cut is an actual value whose rank is within ``n / accuracy`` of ``ceil(p * n)``.
+    Each cut is an actual value; its rank is within ``kll_rank_error(accuracy) * n`` of
+    ``ceil(p * n)`` with 99% confidence (about 0.14% of n at the default). Sketches
+    merge in two levels as in :func:`exact_cuts`.
     """
-    agg = values.groupBy(*keys).agg(F.percentile_approx("v", list(probs), accuracy).alias("q"))
-    return agg.select(*keys, F.posexplode("q").alias("k", "cut"))
+    salt = F.pmod(F.spark_partition_id(), F.lit(SKETCH_SALTS)).alias("_salt")
+    partial = values.groupBy(*keys, salt).agg(F.kll_sketch_agg_double("v", accuracy).alias("_sk"))
+    merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", accuracy).alias("_sk"))
+    q = F.array(*[F.kll_sketch_get_quantile_double(F.col("_sk"), F.lit(p)) for p in probs])
+    return merged.select(*keys, F.posexplode(q).alias("k", "cut"))
 
 
 def cut_table(cuts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
