@@ -37,6 +37,11 @@ QUARTILES = (0.25, 0.5, 0.75)
 #: the values (about 0.1% at the default).
 EXACT_SKETCH_ACCURACY = 20_000
 
+#: KLL sketch size when cuts are taken per group (for example per day): each group is a
+#: slice of the data, and thousands of groups with large sketches cost more than the
+#: wider windows (about 0.6% of a group) do.
+GROUPED_SKETCH_ACCURACY = 4_000
+
 #: Partition groups of the first sketch-merge level.
 SKETCH_SALTS = 64
 
@@ -171,7 +176,8 @@ def quartile_cuts(metrics: DataFrame, by: tuple[str, ...] = (), method: str = "e
     values = metric_values(metrics, by)
     keys = list(by) + ["metric"]
     if method == "exact":
-        cuts = exact_cuts(values, keys, accuracy=accuracy or EXACT_SKETCH_ACCURACY)
+        default = GROUPED_SKETCH_ACCURACY if by else EXACT_SKETCH_ACCURACY
+        cuts = exact_cuts(values, keys, accuracy=accuracy or default)
     elif method == "approx":
         cuts = approx_cuts(values, keys, accuracy=accuracy or APPROX_ACCURACY)
     else:
