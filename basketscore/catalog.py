@@ -23,12 +23,17 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` of the warehouse folder ``root``."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read the Parquet table ``name`` of the warehouse folder ``root``.
+
+    The log is spread over the session's parallelism when stored in few splits, since
+    parsing its JSON is costly; ``spread=False`` reads it as stored, for jobs that do not
+    parse it or that shuffle the raw records first anyway.
+    """
     if name == "txn_log":
         from basketscore.sources.log import read_log
 
-        return read_log(spark, table_path(root, name))
+        return read_log(spark, table_path(root, name), min_partitions=None if spread else 1)
     return spark.read.parquet(table_path(root, name))
 
 

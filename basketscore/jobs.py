@@ -21,8 +21,8 @@ from basketscore.operators.transactions import line_items
 from basketscore.plans import rfm as plans
 
 
-def _log(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "txn_log")
+def _log(spark: SparkSession, root: str, spread: bool = True) -> DataFrame:
+    return read_table(spark, root, "txn_log", spread)
 
 
 def _lines(spark: SparkSession, root: str, keep=("partition", "offset")) -> DataFrame:
@@ -41,7 +41,8 @@ def rfm_approx(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -
 
 def rfm_distinct_records(spark: SparkSession, root: str) -> DataFrame:
     """Flagship scoring with re-sent records (same key and value) counted once."""
-    return plans.rfm_distinct_records(_log(spark, root))
+    # The exact de-duplication shuffles the raw records before they are parsed.
+    return plans.rfm_distinct_records(_log(spark, root, spread=False))
 
 
 def daily_batch_rfm(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,7 @@ def log_read(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the topic with key and value decoded as text."""
     from basketscore.sources.log import decode_records
 
-    return decode_records(_log(spark, root))
+    return decode_records(_log(spark, root, spread=False))
 
 
 def _results(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +207,7 @@ def consumer_positions(spark: SparkSession, root: str) -> DataFrame:
     """Each consumer group's position per partition and its unread record count."""
     from basketscore.operators.positions import consumer_positions as positions
 
-    return positions(read_table(spark, root, "read_positions"), _log(spark, root))
+    return positions(read_table(spark, root, "read_positions"), _log(spark, root, spread=False))
 
 
 def resume_from_positions(spark: SparkSession, root: str, group_id: str = "rfm-scorer") -> DataFrame:
@@ -221,7 +222,7 @@ def log_resends(spark: SparkSession, root: str) -> DataFrame:
     """Records published more than once with the same key and value."""
     from basketscore.operators.audit import log_resends as resends
 
-    return resends(_log(spark, root))
+    return resends(_log(spark, root, spread=False))
 
 
 def log_quarantine(spark: SparkSession, root: str) -> DataFrame:
