@@ -6,7 +6,7 @@ interpolated, so every cut is an actual value.
 
 ``percentile_disc`` would merge every distinct value in one task. That is harmless for
 day counts and line counts but not for money totals, which are nearly unique per
-customer. :func:`exact_cuts` therefore selects in two stages that stay distributed:
+customer. :func:`exact_cuts` therefore selects in steps that stay distributed:
 
 1. Mergeable KLL sketches yield ``n`` and a narrow value window ``[lo, hi]`` around each
    target rank. The sketches are merged in two levels (per key and partition group,
@@ -15,14 +15,16 @@ customer. :func:`exact_cuts` therefore selects in two stages that stay distribut
    with negligible probability.
 2. A second pass collapses the values inside each window to ``(value, count)`` pairs,
    plus one pair that counts all values below the window. Only these pairs, about
-   ``8n / accuracy`` of them per cut, are ranked by a window function; the running
-   count reaches the target rank at the exact cut.
+   ``8 * kll_rank_error(k) * n`` of them per cut (0.1% of n at the default ``k``),
+   are ranked by a window function; the running count reaches the target rank at the
+   exact cut.
 3. Each cut checks that its target rank lay inside its window. A cut that missed is
    computed again with ``percentile_disc`` over its own group only; normally no cut
    misses, the set of groups to redo is empty and adaptive execution drops that branch.
 
-No task ever sees all values and nothing is collected to the driver; the result is a
-lazy DataFrame that the scoring plan consumes as a scalar subquery or a join.
+Outside the rare redo no task sees all values of a metric, and nothing is collected to
+the driver; the result is a lazy DataFrame that the scoring plan consumes as a scalar
+subquery or a join.
 """
 
 from __future__ import annotations
