@@ -138,3 +138,46 @@ def test_encoding_round_trip(spark):
     assert (back["2"].customer_id, back["2"].purchase_date, back["2"].product) == (None, None, None)
     opts = kafka_options("b:9092", "shop.transactions", minPartitions=64)
     assert opts["subscribe"] == "shop.transactions" and opts["startingOffsets"] == "earliest" and opts["minPartitions"] == "64"
+
+
+def test_feed_quarantine_cases(spark):
+    import json
+
+    from basketscore.operators.feed import feed_quarantine, feed_records, feed_transactions
+
+    good = json.dumps([
+        {"transaction_id": 1, "customer_id": 5, "purchase_date": "08/01/2024", "product": [{"name": "a", "price": 1.0, "quantity": 2.0}]},
+        {"transaction_id": None, "customer_id": "c"},
+        "just text",
+        {"customer_id": "d"},
+        {"transaction_id": "7", "extra": None},
+        {"transaction_id": True},
+    ])
+    # Made-up fetches: an accepted body, an empty array, an error page, a cut-off body, a retry.
+    rows = [
+        (1, 200, good),
+        (2, 200, "[]"),
+        (3, 503, '{"error": "busy"}'),
+        (4, 200, "<html>busy</html>"),
+        (5, 200, good[: len(good) // 2]),
+        (6, 200, good),
+    ]
+    fetches = spark.createDataFrame(
+        [(i, "file://feed", None, s, b) for i, s, b in rows],
+        "fetch_id long, endpoint string, fetched_at timestamp, http_status int, body string",
+    )
+    problems = sorted(tuple(r) for r in feed_quarantine(fetches).collect())
+    assert problems == [
+        (1, 1, "no_transaction_id"), (1, 2, "no_transaction_id"), (1, 3, "no_transaction_id"), (1, 5, "no_transaction_id"),
+        (3, -1, "bad_status"), (4, -1, "bad_body"), (5, -1, "bad_body"),
+        (6, 1, "no_transaction_id"), (6, 2, "no_transaction_id"), (6, 3, "no_transaction_id"), (6, 5, "no_transaction_id"),
+    ]
+    records = {(r.fetch_id, r.element_index): (r.key, json.loads(r.value)) for r in feed_records(fetches).collect()}
+    assert records[(1, 0)] == ("1", {"customer_id": 5, "purchase_date": "08/01/2024", "product": [{"name": "a", "price": 1.0, "quantity": 2.0}]})
+    assert records[(1, 4)] == ("7", {"extra": None})
+    assert set(records) == {(1, 0), (1, 4), (6, 0), (6, 4)}
+    # The quantity 2.0 keeps its float spelling, so the scorer reads it as not an integer.
+    published = [r for r in feed_records(fetches).collect() if r.key == "1"][0].value
+    assert '"quantity":2.0' in published.replace(" ", "")
+    tx = {(r.fetch_id, r.element_index): r for r in feed_transactions(fetches).collect()}
+    assert tx[(1, 0)].customer_id == "5" and tx[(1, 3)].transaction_id is None
