@@ -222,3 +222,23 @@ def test_stream_with_state_scores_whole_history(spark, tmp_dir):
     expected = {r.customer_id: r.RFM_score for r in rfm(golden_log(spark, range(1, 11))).collect()}
     assert {r.customer_id: r.RFM_score for r in second.collect()} == expected
     assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == []
+
+
+def test_next_id_survives_a_missing_marker(spark, tmp_dir):
+    import shutil
+
+    table = ResultTable(path=os.path.join(tmp_dir, "results"))
+    scores = rfm(golden_log(spark, range(1, 11)))
+    table.append(scores, batch_key="a")
+    table.append(scores, batch_key="b")
+    marks = sorted(os.listdir(os.path.join(tmp_dir, "results", "_ids")))
+    assert [m for m in marks if not m.startswith(".")] == ["a=8", "b=16"]
+    # As if the job had stopped between committing batch b and writing its marker.
+    for m in os.listdir(os.path.join(tmp_dir, "results", "_ids")):
+        if m.startswith("b=") or m.startswith(".b="):
+            os.remove(os.path.join(tmp_dir, "results", "_ids", m))
+    third = sorted(r.transaction_id for r in table.append(scores, batch_key="c").collect())
+    assert third == list(range(17, 25))
+    shutil.rmtree(os.path.join(tmp_dir, "results", "_ids"))
+    fourth = sorted(r.transaction_id for r in table.append(scores, batch_key="d").collect())
+    assert fourth == list(range(25, 33))
