@@ -109,11 +109,21 @@ def result_text(scored: DataFrame) -> DataFrame:
     )
 
 
-#: Hash buckets used to number rows; each bucket is ranked by one task.
+#: Fewest hash buckets used to number rows; each bucket is ranked by one task.
 NUMBERING_BUCKETS = 1024
 
 
-def with_consecutive_ids(rows: DataFrame, keys: list[str], after, buckets: int = NUMBERING_BUCKETS) -> DataFrame:
+def numbering_buckets(rows: DataFrame) -> int:
+    """At least :data:`NUMBERING_BUCKETS`, and four per shuffle partition of the session,
+    so each rank task stays small as a cluster is sized for more data."""
+    try:
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        partitions = 0
+    return max(NUMBERING_BUCKETS, 4 * partitions)
+
+
+def with_consecutive_ids(rows: DataFrame, keys: list[str], after, buckets: int | None = None) -> DataFrame:
     """Number ``rows`` ``after + 1, after + 2, ...`` without a global sort.
 
     Rows are spread over ``buckets`` hash buckets of ``keys``. A count per bucket (one
@@ -122,10 +132,11 @@ def with_consecutive_ids(rows: DataFrame, keys: list[str], after, buckets: int =
     deterministic, so a recomputed partition gets the same ids. ``after`` is an
     integer or a one-value column such as a scalar subquery.
     """
+    buckets = buckets or numbering_buckets(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     staged = rows.withColumn("_b", bucket)
     sizes = staged.groupBy("_b").agg(F.count("*").alias("_n"))
-    # At most ``buckets`` rows: the prefix sum over buckets is a tiny window.
+    # At most ``buckets`` rows: the prefix sum over buckets is a small window.
     offsets = sizes.select(
         "_b", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     ).fillna(0, subset=["_before"])
