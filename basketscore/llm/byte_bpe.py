@@ -33,7 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOSE_SPACE = r" [\t-\r\x1c-\x20\x{85}\p{Z}]|[\t-\r\x1c-\x20\x{85}\p{Z}] "
 
 #: Parts of texts whose tokens a worker remembers from one batch to the next.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+
+#: Bytes of text that are encoded together; a longer text is on its own.
+TOGETHER = 4_000_000
 
 _WORD = 6  # bits of an index that one bitmap word resolves
 _MASK = (1 << _WORD) - 1
@@ -96,17 +99,16 @@ class RankQueue:
 
 
 class ByteBpe:
-    """Encodes and decodes texts by a table of byte strings and their ranks.
+    """Encodes texts by a table of byte strings and their ranks.
 
     The ranks must come from byte-pair merges, so that a token never ranks before the
     tokens it is made of.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.split = regex.compile(pattern).findall
         self.ids_of_bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        self.none = max(self.tokens) + 1  # stands beyond both ends of a piece
+        self.none = max(ranks.values()) + 1  # stands beyond both ends of a piece
         pairs = sorted(
             (ranks[token[:i]] * (self.none + 1) + ranks[token[i:]], rank)
             for token, rank in ranks.items()
@@ -202,9 +204,6 @@ class ByteBpe:
         order = np.concatenate([np.flatnonzero(~loose), np.flatnonzero(loose)])
         return whole.take(pa.array(np.argsort(order))) if loose.any() else whole
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 def read_ranks(path: str) -> bytes:
     """The content of a rank file: per line a token in Base64 and its rank."""
@@ -212,10 +211,22 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-@lru_cache(maxsize=2)
+def rank_table(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a rank file's content with their ranks."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
+@lru_cache(maxsize=1)
 def coder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """The coder of a rank file's content, built once per worker."""
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}, pattern)
+    return ByteBpe(rank_table(ranks), pattern)
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``TOGETHER`` bytes of text."""
+    part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // TOGETHER
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
 def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -229,7 +240,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(ranks, pattern)
-        for batch in batches:
+        for batch in chain.from_iterable(map(_slices, batches)):
             yield pa.RecordBatch.from_arrays([batch.column(0), bpe.encode(batch.column(1))], [id_col, "tokens"])
 
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, tokens array<int>")
@@ -241,9 +252,9 @@ def decode(tokens: DataFrame, ranks: bytes, tokens_col: str = "tokens") -> DataF
     at = schema.names.index(tokens_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(ranks)
+        token = {rank: token for token, rank in rank_table(ranks).items()}.__getitem__
         for batch in batches:
-            texts = [bpe.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(at)]
+            texts = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
 
     return tokens.mapInArrow(run, StructType([*schema, StructField("decoded", BinaryType())]))
