@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketscore.llm import byte_bpe, exact_dedup, mixing, quality, simhash, toxicity
+from basketscore.llm import byte_bpe, chats, exact_dedup, mixing, neighbours, quality, secrets, simhash, toxicity, urls
 from basketscore.llm.tables import fold, read
 
 
@@ -80,3 +80,23 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def chat_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every conversation that is not the beginning of a longer one, as training text."""
+    return chats.longest_chats(read(spark, root, "conversations"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the URL of every page is allowed, by rules or by the language models."""
+    return urls.judge(read(spark, root, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(read(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate for a secret in the documents, with the forest's opinion of it."""
+    return secrets.scan(read(spark, root, "documents"))
