@@ -52,30 +52,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def _file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the path object, or ``None`` when the
-    session has no JVM gateway (Spark Connect)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-    except Exception:
-        return None
+    """The Hadoop file system of ``path`` and the path object.
+
+    Raises when the file system can't be opened, so that a table that can't be seen never
+    passes for one that does not exist yet.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object stores)."""
-    found = _file_system(spark, path)
-    if found is None:
-        return os.path.exists(path.removeprefix("file:"))
-    fs, hpath = found
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; a path that does not exist yet counts as one."""
-    found = _file_system(spark, path)
-    if found is None:
-        local = path.removeprefix("file:")
-        return not os.path.exists(local) or os.path.isdir(local)
-    fs, hpath = found
+    fs, hpath = _file_system(spark, path)
     return not fs.exists(hpath) or fs.getFileStatus(hpath).isDirectory()

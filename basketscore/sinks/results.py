@@ -83,7 +83,7 @@ class ResultTable:
     def _batch_dir(self, key: str) -> str:
         return f"{self.path.rstrip('/')}/batch={key}"
 
-    def _write(self, rows: DataFrame, key: str) -> None:
+    def _write(self, rows: DataFrame, key: str, mode: str = "append") -> None:
         if self.url is not None:
             props = dict(self.properties)
             props["batchsize"] = str(self.batch_size)
@@ -92,7 +92,7 @@ class ResultTable:
                 props["numPartitions"] = str(self.num_partitions)
             rows.write.jdbc(self.url, self.table, mode="append", properties=props)
         else:
-            rows.write.mode("append").parquet(self._batch_dir(key))
+            rows.write.mode(mode).parquet(self._batch_dir(key))
 
     def import_rows(self, stored: DataFrame, key: str = "imported") -> None:
         """Store rows that already have ids and text columns (for example an existing
@@ -104,11 +104,8 @@ class ResultTable:
     def _mark(self, spark: SparkSession, key: str) -> None:
         """Record the largest id of the committed batch ``key`` in the name of an empty
         marker file, so later appends find the next id by listing, not scanning."""
-        found = _file_system(spark, self.path)
-        if found is None:
-            return
         top = spark.read.parquet(self._batch_dir(key)).agg(F.max("transaction_id")).first()[0]
-        fs, _ = found
+        fs, _ = _file_system(spark, self.path)
         jvm = spark.sparkContext._jvm
         fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_ids/{key}={int(top or 0)}")).close()
 
@@ -116,10 +113,9 @@ class ResultTable:
         """The largest stored id: from the batch markers, scanning only committed batches
         that have none (an append interrupted before its marker) or rows stored outside
         batch folders."""
-        found = _file_system(spark, self.path) if self.url is None else None
-        if found is None or not path_exists(spark, self.path):
+        if self.url is not None or not path_exists(spark, self.path):
             return int(self.read(spark).agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0])
-        fs, root = found
+        fs, root = _file_system(spark, self.path)
         jvm = spark.sparkContext._jvm
         batches, loose = [], False
         for status in fs.listStatus(root):
@@ -161,7 +157,7 @@ class ResultTable:
             return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())
         after = self._largest_id(spark)
         rows = with_consecutive_ids(result_text(scored), ["customer_id"], int(after))
-        self._write(rows, key)
+        self._write(rows, key, mode="overwrite")  # what an interrupted append left goes
         if self.url is not None:
             return rows
         self._mark(spark, key)

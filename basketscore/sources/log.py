@@ -56,7 +56,6 @@ def kafka_options(bootstrap_servers: str, topic: str, starting_offsets: str = "e
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
     opts.update({k: str(v) for k, v in extra.items()})
     return opts

@@ -17,7 +17,7 @@ Two ways to run it, matching how the job is deployed:
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import json
 import os
 import uuid
 
@@ -37,6 +37,15 @@ def score_batch(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     return rfm_from_lines(line_items(records, keep=()), as_of, keep=("total",))
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the query when its checkpoint was new.
+
+    It names the query's batches: the same after a restart, so a replayed batch is stored
+    once, and another one when the checkpoint was emptied and batch ids begin at 0 again.
+    """
+    return json.loads(spark.read.text(os.path.join(checkpoint, "metadata")).first()[0])["id"]
+
+
 def drain_and_score(
     stream: DataFrame,
     results: ResultTable,
@@ -52,16 +61,13 @@ def drain_and_score(
     when nothing new had arrived since the checkpoint).
     """
     seen: list[int] = []
-    # The checkpoint names the query across restarts, so a replayed batch gets the same
-    # key and the result table stores it once.
-    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         if quarantine_path:
             write_quarantine(batch, quarantine_path)
-        results.append(score_batch(batch, as_of), batch_key=f"{stream_key}-{batch_id}")
+        results.append(score_batch(batch, as_of), batch_key=f"{_query_id(batch.sparkSession, checkpoint)}-{batch_id}")
         seen.append(batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -119,20 +125,22 @@ def drain_with_state(
     merged into ``store`` (an ``operators.state.StateStore``) under the batch id, and
     the merged state is scored and appended, so every run appends a full snapshot
     while reading only new records. A replayed batch id is merged once and stored once.
+    State is kept per checkpoint: after a lost checkpoint the log is read from its start,
+    and the state is built anew with it.
     """
-    from basketscore.operators.state import state_metrics, state_of
+    from basketscore.operators.state import StateStore, state_metrics, state_of
     from basketscore.plans.rfm import score_metrics
     from basketscore.operators.scoring import rfm_result
 
     seen: list[int] = []
-    stream_key = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        merged = store.upsert(state_of(line_items(batch, keep=())), batch_id)
+        own = StateStore(store.spark, f"{store.root}/query={_query_id(store.spark, checkpoint)}")
+        merged = own.upsert(state_of(line_items(batch, keep=())), batch_id)
         scored = rfm_result(score_metrics(state_metrics(merged, as_of)), keep=("total",))
-        results.append(scored, batch_key=f"{stream_key}-{batch_id}")
+        results.append(scored, batch_key=f"{_query_id(batch.sparkSession, checkpoint)}-{batch_id}")
         seen.append(batch_id)
 
     stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
