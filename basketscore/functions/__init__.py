@@ -11,7 +11,7 @@ from basketscore.functions.dates import (
 from basketscore.functions.json import (
     ITEM_SCHEMA,
     ITEMS_SCHEMA,
-    is_json_object,
+    is_whole_object,
     items_json,
     parse_items,
     parse_record,
@@ -27,7 +27,7 @@ __all__ = [
     "cents_text",
     "day_text",
     "days_since",
-    "is_json_object",
+    "is_whole_object",
     "items_json",
     "line_amount",
     "parse_items",

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
+#: Field of the mark that is put behind a text before it is parsed.
+END_FIELD = "_end_of_text"
+
 #: The three fields the scorer reads from a record value. ``purchase_date`` is read as
 #: a variant so that only JSON strings count as dates; ``product`` keeps its JSON text.
 RECORD_SCHEMA = T.StructType(
@@ -22,7 +25,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("product", T.StringType()),
         T.StructField("customer_id", T.StringType()),
         T.StructField("purchase_date", T.VariantType()),
-        T.StructField(CORRUPT_FIELD, T.StringType()),
+        T.StructField(END_FIELD, T.BooleanType()),
     ]
 )
 
@@ -36,12 +39,32 @@ ITEM_SCHEMA = T.StructType(
 
 ITEMS_SCHEMA = T.ArrayType(ITEM_SCHEMA)
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+#: Standard JSON only: no single quotes, and neither ``NaN`` nor ``"NaN"`` as a number.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_record(value: Column) -> Column:
-    """Parse a record value (text) into a struct of the :data:`RECORD_SCHEMA` fields."""
-    return F.from_json(value, RECORD_SCHEMA, _PARSE_OPTIONS)
+    """Parse a record value (text) into a list of :data:`RECORD_SCHEMA` structs.
+
+    Spark's reader ignores what follows a complete JSON value. The text is therefore read
+    as the first element of a list that ends in a mark: a text that is one whole object gives
+    exactly that object and the mark (:func:`is_whole_object`).
+    """
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_FIELD}":true}}]'))
+    return F.from_json(marked, T.ArrayType(RECORD_SCHEMA), STRICT)
+
+
+def is_whole_object(parsed: Column) -> Column:
+    """True when the text given to :func:`parse_record` was one JSON object and nothing else."""
+    ended = F.get(parsed, F.lit(1))[END_FIELD]
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & ended, F.lit(False))
+
+
+def parse_list(text: Column) -> Column:
+    """The JSON text of each element when the whole text is one JSON array, else NULL."""
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{END_FIELD}"]]')), "array<array<string>>", STRICT)
+    ended = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == F.array(F.lit(END_FIELD)))
+    return F.when(ended, F.get(marked, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -61,30 +84,36 @@ def parse_items(product: Column) -> Column:
     An array gives its elements in order and a lone object a one-item list; NULL and
     any other text give NULL. A NULL element stays a NULL item. ``price`` accepts JSON
     numbers only; ``quantity`` accepts 32-bit JSON integers only (``2.0`` is NULL).
+
+    An element that is no object makes the typed read fail, so such a list is read again
+    element by element; that element gives an item without values.
     """
-    return F.from_json(product, ITEMS_SCHEMA)
+    one_by_one = F.transform(F.from_json(product, "array<string>", STRICT), lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
+    return F.coalesce(F.from_json(product, ITEMS_SCHEMA, STRICT), one_by_one)
 
 
-def variant_id_text(v: Column) -> Column:
-    """An id field as text: a number's JSON text or a string's content, else NULL."""
-    kind = F.schema_of_variant(v)
-    is_number = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") | (
-        kind == F.lit("FLOAT")
-    ) | kind.isin("INT", "SMALLINT", "TINYINT")
-    return F.when(kind == F.lit("STRING"), F.variant_get(v, "$", "string")).when(
-        is_number, F.to_json(v)
-    )
+def json_string(text: Column) -> Column:
+    """The text as a quoted JSON string; ``null`` for NULL."""
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def _json_double(x: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value, always with
     a fractional digit and never in exponent form (``3.0``, ``0.00001``)."""
-    plain = x.cast("string")
-    widened = F.regexp_replace(F.regexp_replace(x.try_cast("decimal(38,19)").cast("string"), "0+$", ""), r"\.$", ".0")
+    plain = x.cast("string")  # beyond 0.001 to 10,000,000 with one digit, a fraction and an exponent
+    sign = F.when(x < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(plain, "E", 1), r"\.0$", ""), r"[-.]", "")
+    exponent = F.substring_index(plain, "E", -1).try_cast("int")
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    fraction = F.substring(padded, exponent + 2, F.length(padded))
+    widened = F.when(exponent < 0, F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)).otherwise(
+        F.concat(sign, F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    )
     return (
         F.when(x.isNull(), F.lit("null"))
         .when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit("null"))
-        .when(plain.contains("E") & widened.isNotNull(), widened)
+        .when(plain.contains("E"), widened)
         .otherwise(plain)
     )
 
@@ -97,10 +126,9 @@ def items_json(items: Column) -> Column:
     """
 
     def one(x: Column) -> Column:
-        name = F.regexp_extract(F.to_json(F.array(x["name"])), r"^\[(.*)\]$", 1)
         qty = F.coalesce(x["quantity"].cast("string"), F.lit("null"))
         body = F.concat(
-            F.lit('{"name":'), name, F.lit(',"price":'), _json_double(x["price"]), F.lit(',"quantity":'), qty, F.lit("}")
+            F.lit('{"name":'), json_string(x["name"]), F.lit(',"price":'), _json_double(x["price"]), F.lit(',"quantity":'), qty, F.lit("}")
         )
         return F.when(x.isNull(), F.lit("null")).otherwise(body)
 

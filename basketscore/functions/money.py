@@ -24,7 +24,10 @@ def line_amount(quantity: Column, price: Column) -> Column:
 
 
 def unrounded_amount(quantity: Column, price: Column) -> Column:
-    """``quantity * price`` as a double product held exactly in a wide decimal."""
+    """``quantity * price`` as a double product held exactly in a wide decimal.
+
+    NULL for products of 1e20 and above, which do not fit.
+    """
     return (quantity * price).try_cast(WIDE_TYPE)
 
 

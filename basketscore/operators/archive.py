@@ -30,8 +30,10 @@ def transaction_triples(records: DataFrame) -> DataFrame:
 
 def canonical_archive(archive: DataFrame) -> DataFrame:
     """Archive rows with ``product`` rewritten in canonical form, so that item lists
-    equal as JSON compare equal as text whatever their spacing."""
-    return archive.select(
+    equal as JSON compare equal as text whatever their spacing. Rows whose product cannot
+    be read match nothing and are left out."""
+    readable = parse_items(F.col("product")).isNotNull() | (F.trim("product") == "null")
+    return archive.where(readable).select(
         items_json(parse_items(F.col("product"))).alias("product"),
         "customer_id",
         "purchase_date",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import DEFAULT_DATE_PATTERN, parse_purchase_date
-from basketscore.functions.json import is_json_object, parse_items as items_of, parse_record, variant_string
+from basketscore.functions.json import is_whole_object, parse_items as items_of, parse_record, variant_string
 from basketscore.functions.money import line_amount, unrounded_amount
 
 _REC = "_rec"
@@ -37,12 +37,11 @@ def parse_transactions(records: DataFrame, value_col: str = "value") -> DataFram
     (raw JSON text) parsed from each record's value.
 
     The value may be binary (as a topic delivers it) or text. A NULL value, broken JSON
-    or any JSON that is not an object gives NULL for all three fields.
+    or any text that is not one whole JSON object gives NULL for all three fields.
     """
     value = F.col(value_col).cast("string")
     staged = records.withColumn(_REC, parse_record(value))
-    rec = F.col(_REC)
-    obj = is_json_object(rec)
+    obj, rec = is_whole_object(F.col(_REC)), F.get(_REC, F.lit(0))
     return staged.select(
         *[c for c in records.columns if c not in ("is_object", "customer_id", "purchase_date", "product")],
         obj.alias("is_object"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 from basketscore.functions.dates import parse_purchase_date
 from basketscore.functions.json import items_json, parse_items
 from basketscore.functions.money import line_amount
+from basketscore.operators.archive import new_transactions
 from basketscore.operators.audit import log_quarantine
+from basketscore.operators.feed import feed_quarantine, feed_records
+from basketscore.operators.metrics import monetary_unrounded
 from basketscore.operators.transactions import line_items, parse_transactions
 from tests.records import log_frame
 
@@ -168,16 +172,71 @@ def test_feed_quarantine_cases(spark):
     )
     problems = sorted(tuple(r) for r in feed_quarantine(fetches).collect())
     assert problems == [
-        (1, 1, "no_transaction_id"), (1, 2, "no_transaction_id"), (1, 3, "no_transaction_id"), (1, 5, "no_transaction_id"),
+        (1, 1, "no_transaction_id"), (1, 2, "no_transaction_id"), (1, 3, "no_transaction_id"),
         (3, -1, "bad_status"), (4, -1, "bad_body"), (5, -1, "bad_body"),
-        (6, 1, "no_transaction_id"), (6, 2, "no_transaction_id"), (6, 3, "no_transaction_id"), (6, 5, "no_transaction_id"),
+        (6, 1, "no_transaction_id"), (6, 2, "no_transaction_id"), (6, 3, "no_transaction_id"),
     ]
     records = {(r.fetch_id, r.element_index): (r.key, json.loads(r.value)) for r in feed_records(fetches).collect()}
     assert records[(1, 0)] == ("1", {"customer_id": 5, "purchase_date": "08/01/2024", "product": [{"name": "a", "price": 1.0, "quantity": 2.0}]})
     assert records[(1, 4)] == ("7", {"extra": None})
-    assert set(records) == {(1, 0), (1, 4), (6, 0), (6, 4)}
+    assert records[(1, 5)] == ("true", {})  # any id but null can be a key
+    assert set(records) == {(f, e) for f in (1, 6) for e in (0, 4, 5)}
     # The quantity 2.0 keeps its float spelling, so the scorer reads it as not an integer.
     published = [r for r in feed_records(fetches).collect() if r.key == "1"][0].value
     assert '"quantity":2.0' in published.replace(" ", "")
     tx = {(r.fetch_id, r.element_index): r for r in feed_transactions(fetches).collect()}
     assert tx[(1, 0)].customer_id == "5" and tx[(1, 3)].transaction_id is None
+
+
+# Made-up record values: text that is not one whole JSON object.
+NOT_WHOLE = ['{"customer_id": 1} tail', '{"customer_id": 1}{"customer_id": 2}', '{"customer_id": 1},{"customer_id": 2}', "{'customer_id': 1}", '{"customer_id": 1}]']
+
+
+def test_text_around_an_object_is_refused(spark):
+    log = log_frame(spark, [(str(i), v) for i, v in enumerate([*NOT_WHOLE, ' {"customer_id": " 1 "} '])], partitions=1)
+    rows = _by_key(parse_transactions(log).select(F.col("key").cast("string").alias("key"), "customer_id", "is_object"))
+    assert [rows[str(i)].is_object for i in range(len(NOT_WHOLE))] == [False] * len(NOT_WHOLE)
+    assert rows[str(len(NOT_WHOLE))].customer_id == " 1 "
+
+
+def test_one_bad_item_or_price_leaves_the_others(spark):
+    # Made-up product lists with a wrong element and a price that is no number.
+    df = spark.createDataFrame([('[5, {"name": "a", "price": 1}]',), ('[{"name": "b", "price": "NaN"}]',)], "product string")
+    mixed, text_price = [[(x.name, x.price) for x in r[0]] for r in df.select(parse_items(F.col("product"))).collect()]
+    assert mixed == [(None, None), ("a", 1.0)]
+    assert text_price == [("b", None)]
+
+
+def test_items_json_keeps_every_name_and_price(spark):
+    # Made-up items with line separators in the name and prices in exponent form.
+    items = [(name, price, 1) for name in ("a b\u0085", 'q"\\') for price in (1e-20, 1.2345678901234e-8, -1.5e-5, 1.25e10, 1e25, 123456789.125, 3.0)]
+    df = spark.createDataFrame([(items,)], "items array<struct<name:string,price:double,quantity:int>>")
+    text = df.select(items_json(F.col("items"))).first()[0]
+    assert [(x["name"], x["price"], x["quantity"]) for x in json.loads(text)] == items
+    assert "E" not in text and '"price":3.0' in text and '"price":0.00000000000000000001,' in text
+
+
+def test_feed_bodies_and_fields_are_read_whole(spark):
+    # Made-up feed bodies: text after the list, two lists, repeated field names, unusual ids.
+    odd = '{"transaction_id": 7.0, "s": "abc", "n": 5, "x": {"a": 1, "a": 2}, "k ": null}'
+    bodies = ["[] tail", '[{"transaction_id": 1}][{"transaction_id": 2}]', f'[{odd}, {{"transaction_id": true, "s": "5"}}]', '{"transaction_id": 1}', "[]"]
+    fetches = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "fetch_id long, http_status int, body string")
+    assert {(r.fetch_id, r.reason) for r in feed_quarantine(fetches).collect()} == {(0, "bad_body"), (1, "bad_body"), (3, "bad_body")}
+    first, second = sorted(feed_records(fetches).collect(), key=lambda r: r.element_index)
+    assert (first.key, second.key) == ("7.0", "true")
+    assert json.loads(first.value) == {"s": "abc", "n": 5, "x": {"a": 2}, "k ": None}
+    assert json.loads(second.value) == {"s": "5"}
+
+
+def test_unreadable_archive_rows_hide_nothing(spark):
+    log = log_frame(spark, [("a", '{"customer_id": "c", "purchase_date": "d"}')], partitions=1)
+    # A made-up archive row whose product was cut off.
+    archive = spark.createDataFrame([("[{broken", "c", "d")], "product string, customer_id string, purchase_date string")
+    assert [tuple(r) for r in new_transactions(log, archive).collect()] == [("null", "c", "d")]
+    stored = spark.createDataFrame([("null", "c", "d")], archive.schema)
+    assert new_transactions(log, stored).isEmpty()
+
+
+def test_very_large_products_count_in_unrounded_totals(spark):
+    lines = spark.createDataFrame([("a", 2, 1e21), ("a", 1, 1.5), ("b", 1, 0.25), ("c", None, 1.0)], "customer_id string, quantity int, price double")
+    assert {r.customer_id: r.total_price for r in monetary_unrounded(lines).collect()} == {"a": 2e21 + 1.5, "b": 0.25, "c": None}
