@@ -4,7 +4,8 @@
     python -m basketscore score  --topic DIR --results DIR
     python -m basketscore stream --topic DIR --results DIR --checkpoint DIR [--state DIR] [--quarantine DIR]
 
-``--bootstrap-servers`` switches the topic from a folder to Kafka. The session comes
+``--bootstrap-servers`` switches the topic from a folder to Kafka, and ``--results-url`` in
+place of ``--results`` the result table from a folder to a database. The session comes
 from ``spark-submit`` (master, memory and ``spark.checkpoint.dir`` are set there).
 """
 
@@ -12,7 +13,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import sys
 
 from pyspark.sql import SparkSession
 
@@ -32,7 +32,10 @@ def _parser() -> argparse.ArgumentParser:
         s.add_argument("--topic", help="file-backed topic folder")
         s.add_argument("--bootstrap-servers", help="Kafka brokers; the topic is then a Kafka topic")
         s.add_argument("--topic-name", default="shop.transactions")
-        s.add_argument("--results", required=True, help="result table folder")
+        store = s.add_mutually_exclusive_group(required=True)
+        store.add_argument("--results", help="result table folder")
+        store.add_argument("--results-url", help="JDBC URL of the database with the result table")
+        s.add_argument("--results-table", default="rfm_table", help="table in that database")
         s.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF)
         if name == "daily":
             s.add_argument("--urls", required=True, help="comma-separated feed URLs")
@@ -48,13 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"basketscore-{args.command}").getOrCreate()
     topic = Topic(path=args.topic, bootstrap_servers=args.bootstrap_servers, name=args.topic_name)
-    results = ResultTable(path=args.results)
+    results = ResultTable(path=args.results, url=args.results_url, table=args.results_table)
     if args.command == "daily":
         fetches = fetch_feed(spark, args.urls.split(","))
         outcome = daily_run(spark, fetches, topic, results, args.quarantine, args.as_of)
-        if not outcome.published:
-            print("publishing failed; nothing was scored", file=sys.stderr)
-            return 1
         print(f"appended {outcome.scores.count()} scored customers")
     elif args.command == "score":
         appended = results.append(score_batch(topic.read(spark), args.as_of))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,15 +42,29 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or keep state write below it. It is never invented
-    here: a cluster sets it for all executors to reach.
+    Jobs that must cut lineage or keep state write below it. A cluster must set it, for
+    all executors to reach; a session on one machine that names none gets a temporary one.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
-    if not found:
+    if found:
+        return found
+    if not spark.sparkContext.master.startswith("local["):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints and job state")
-    return found
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="basketscore-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Later steps see the same rows however often they read them, also when the source has
+    changed or an executor was lost. The folder is left to the housekeeping of the checkpoint folder.
+    """
+    path = os.path.join(checkpoint_dir(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -67,6 +83,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order."""
+    fs, hpattern = _file_system(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpattern) or [])
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder; a path that does not exist yet counts as one."""
     fs, hpath = _file_system(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketscore.catalog import stored
 from basketscore.functions.dates import day_text
 from basketscore.functions.money import cents_text
 
@@ -131,7 +132,11 @@ def with_consecutive_ids(rows: DataFrame, keys: list[str], after, buckets: int |
     inside each bucket gives the rest. With unique ``keys`` the numbering is
     deterministic, so a recomputed partition gets the same ids. ``after`` is an
     integer or a one-value column such as a scalar subquery.
+
+    The rows are stored first, so counting and ranking see the same ones and their source
+    is computed once.
     """
+    rows = stored(rows, "unnumbered")
     buckets = buckets or numbering_buckets(rows)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     staged = rows.withColumn("_b", bucket)

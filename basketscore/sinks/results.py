@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketscore.catalog import _file_system, path_exists
+from basketscore.catalog import _file_system, matching_paths, path_exists
 from basketscore.operators.results import result_text, typed_results, with_consecutive_ids
 
 RESULT_SCHEMA = T.StructType(
@@ -50,7 +50,7 @@ class ResultTable:
     num_partitions: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The stored rows as text; an absent table reads as empty.
+        """The stored rows as text; an absent folder reads as empty.
 
         A JDBC table is read in ``num_partitions`` ranges of its id column when that is
         set, so several tasks share the read.
@@ -75,7 +75,12 @@ class ResultTable:
             )
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], RESULT_SCHEMA)
-        return spark.read.parquet(self.path).select(*RESULT_SCHEMA.fieldNames())
+        paths = [self.path]
+        if matching_paths(spark, self._batch_dir("*")):
+            paths = [p.removesuffix("/_SUCCESS") for p in matching_paths(spark, f"{self._batch_dir('*')}/_SUCCESS")]
+        if not paths:
+            return spark.createDataFrame([], RESULT_SCHEMA)
+        return spark.read.parquet(*paths).select(*RESULT_SCHEMA.fieldNames())
 
     def read_typed(self, spark: SparkSession) -> DataFrame:
         return typed_results(self.read(spark))
@@ -83,7 +88,20 @@ class ResultTable:
     def _batch_dir(self, key: str) -> str:
         return f"{self.path.rstrip('/')}/batch={key}"
 
-    def _write(self, rows: DataFrame, key: str, mode: str = "append") -> None:
+    def _slot(self, spark: SparkSession, key: str) -> tuple[str, bool]:
+        """The name that batch ``key`` is stored under, or will be, and whether it is stored.
+
+        A folder that an interrupted append left is passed over; its rows are never read.
+        """
+        name, attempt = key, 0
+        while path_exists(spark, self._batch_dir(name)):
+            if path_exists(spark, f"{self._batch_dir(name)}/_SUCCESS"):
+                return name, True
+            attempt += 1
+            name = f"{key}~{attempt}"
+        return name, False
+
+    def _write(self, rows: DataFrame, key: str) -> None:
         if self.url is not None:
             props = dict(self.properties)
             props["batchsize"] = str(self.batch_size)
@@ -92,7 +110,7 @@ class ResultTable:
                 props["numPartitions"] = str(self.num_partitions)
             rows.write.jdbc(self.url, self.table, mode="append", properties=props)
         else:
-            rows.write.mode(mode).parquet(self._batch_dir(key))
+            rows.write.mode("append").parquet(self._batch_dir(key))
 
     def import_rows(self, stored: DataFrame, key: str = "imported") -> None:
         """Store rows that already have ids and text columns (for example an existing
@@ -113,8 +131,13 @@ class ResultTable:
         """The largest stored id: from the batch markers, scanning only committed batches
         that have none (an append interrupted before its marker) or rows stored outside
         batch folders."""
-        if self.url is not None or not path_exists(spark, self.path):
-            return int(self.read(spark).agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0])
+        if self.url is not None:
+            # Appending no rows creates an absent table; the database then finds the maximum.
+            self._write(spark.createDataFrame([], RESULT_SCHEMA), "")
+            query = f"(SELECT MAX(transaction_id) AS top FROM {self.table}) largest"
+            return int(spark.read.jdbc(self.url, query, properties=self.properties).first()[0] or 0)
+        if not path_exists(spark, self.path):
+            return 0
         fs, root = _file_system(spark, self.path)
         jvm = spark.sparkContext._jvm
         batches, loose = [], False
@@ -153,11 +176,13 @@ class ResultTable:
         """
         spark = scored.sparkSession
         key = batch_key or uuid.uuid4().hex
-        if self.url is None and path_exists(spark, f"{self._batch_dir(key)}/_SUCCESS"):
-            return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())
+        if self.url is None:
+            key, done = self._slot(spark, key)
+            if done:
+                return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())
         after = self._largest_id(spark)
         rows = with_consecutive_ids(result_text(scored), ["customer_id"], int(after))
-        self._write(rows, key, mode="overwrite")  # what an interrupted append left goes
+        self._write(rows, key)
         if self.url is not None:
             return rows
         self._mark(spark, key)

@@ -25,3 +25,10 @@ def test_missing_required_arguments():
         _parser().parse_args(["stream", "--topic", "/t", "--results", "/r"])
     with pytest.raises(SystemExit):
         _parser().parse_args(["daily", "--topic", "/t", "--results", "/r"])
+
+
+def test_results_go_to_a_folder_or_a_database():
+    args = _parser().parse_args(["score", "--topic", "/t", "--results-url", "jdbc:x:y", "--results-table", "scores"])
+    assert (args.results, args.results_url, args.results_table) == (None, "jdbc:x:y", "scores")
+    with pytest.raises(SystemExit):
+        _parser().parse_args(["score", "--topic", "/t", "--results", "/r", "--results-url", "jdbc:x:y"])

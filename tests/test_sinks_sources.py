@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from basketscore.operators.state import StateStore, merge_state, state_of
@@ -108,7 +109,6 @@ def test_daily_run_publishes_then_scores(spark, tmp_dir):
     fetches = _fetches(spark, [(200, body), (503, "<html>busy</html>")])
     results = ResultTable(path=os.path.join(tmp_dir, "results"))
     outcome = daily_run(spark, fetches, topic, results, quarantine_path=os.path.join(tmp_dir, "q"))
-    assert outcome.published
     assert sorted(r.customer_id for r in outcome.scores.collect()) == ["c1", "c2"]
     assert [r.reason for r in spark.read.parquet(os.path.join(tmp_dir, "q")).collect()] == ["bad_status"]
 
@@ -117,8 +117,8 @@ def test_failed_publish_scores_nothing(spark, tmp_dir):
     topic = Topic(path=os.path.join(tmp_dir, "topic"), bootstrap_servers="127.0.0.1:1")
     fetches = _fetches(spark, [(200, json.dumps([{"transaction_id": 2, "customer_id": "c2", "product": []}]))])
     results = ResultTable(path=os.path.join(tmp_dir, "results"))
-    outcome = daily_run(spark, fetches, topic, results)
-    assert not outcome.published and outcome.scores is None
+    with pytest.raises(Exception, match="(?i)kafka"):
+        daily_run(spark, fetches, topic, results)
     assert results.read(spark).count() == 0
 
 
@@ -242,3 +242,33 @@ def test_next_id_survives_a_missing_marker(spark, tmp_dir):
     shutil.rmtree(os.path.join(tmp_dir, "results", "_ids"))
     fourth = sorted(r.transaction_id for r in table.append(scores, batch_key="d").collect())
     assert fourth == list(range(25, 33))
+
+
+def test_retried_scores_replace_their_batch_only(spark, tmp_dir):
+    root = os.path.join(tmp_dir, "scores")
+    scores = spark.createDataFrame([("a", 1), ("b", 2)], "customer_id string, score int")
+    for run_id, batch in (("007", 0), ("007", 1), ("r:1", 0)):
+        write_scores(scores, root, run_id, batch)
+    write_scores(scores.where("false"), root, "007", 0)
+    assert sorted(tuple(r) for r in read_scores(spark, root).collect()) == [
+        ("007", 1, "a", 1), ("007", 1, "b", 2), ("r:1", 0, "a", 1), ("r:1", 0, "b", 2)
+    ]
+
+
+def test_daily_run_reads_the_feed_once(spark, tmp_dir):
+    # A made-up feed file that is replaced as soon as the responses were stored.
+    feed = os.path.join(tmp_dir, "feed.json")
+    fetched = os.path.join(tmp_dir, "fetched")
+    os.mkdir(fetched)
+
+    @F.udf("string")
+    def body(_):
+        number = len(os.listdir(fetched))
+        open(os.path.join(fetched, str(number)), "w").close()
+        return json.dumps([{"transaction_id": number, "customer_id": f"c{number}", "product": [{"name": "a", "price": 1, "quantity": 1}]}])
+
+    fetches = _fetches(spark, [(200, feed)]).coalesce(1).withColumn("body", body.asNondeterministic()("body"))
+    topic = Topic(path=os.path.join(tmp_dir, "topic"))
+    outcome = daily_run(spark, fetches, topic, ResultTable(path=os.path.join(tmp_dir, "results")), os.path.join(tmp_dir, "q"))
+    assert len(os.listdir(fetched)) == 1
+    assert [r.customer_id for r in outcome.scores.collect()] == ["c0"]
