@@ -87,7 +87,7 @@ def test_merge_equals_one_pass(spark):
 
 def test_feed_source_reads_file_urls(spark, tmp_dir):
     # Made-up feed responses for the test.
-    good = os.path.join(tmp_dir, "feed1.json")
+    good = os.path.join(tmp_dir, "feed,1.json")
     with open(good, "w") as fh:
         json.dump([{"transaction_id": 1, "customer_id": "c1", "purchase_date": "08/01/2024", "product": []}], fh)
     missing = os.path.join(tmp_dir, "absent.json")
