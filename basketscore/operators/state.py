@@ -15,10 +15,13 @@ lineage of long-running merges.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscore.catalog import matching_paths
 from basketscore.functions.dates import DEFAULT_AS_OF, days_since
 
 STATE_COLUMNS = ["customer_id", "purchase_date", "frequency", "total"]
@@ -68,32 +71,35 @@ class StateStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> DataFrame | None:
-        from basketscore.catalog import path_exists
-
-        return self.spark.read.parquet(self.root) if path_exists(self.spark, self.root) else None
+    def _latest(self) -> tuple[int, int, str] | None:
+        """Version, attempt and folder of the newest state that was written completely."""
+        found = []
+        for path in matching_paths(self.spark, f"{self.root}/version=*/attempt=*/_SUCCESS"):
+            folder = os.path.dirname(path)
+            version, attempt = (int(part.partition("=")[2]) for part in folder.split("/")[-2:])
+            found.append((version, attempt, folder))
+        return max(found, default=None)
 
     def latest_version(self) -> int | None:
-        versions = self._versions()
-        if versions is None:
-            return None
-        return versions.agg(F.max("version")).first()[0]
+        latest = self._latest()
+        return latest and latest[0]
 
     def current(self) -> DataFrame:
         """The state after the latest applied batch (empty before the first)."""
-        latest = self.latest_version()
+        latest = self._latest()
         if latest is None:
             return self.spark.createDataFrame([], "customer_id string, purchase_date date, frequency long, total decimal(28,2)")
-        return self._versions().where(F.col("version") == F.lit(latest)).select(*STATE_COLUMNS)
+        return self.spark.read.parquet(latest[2]).select(*STATE_COLUMNS)
 
     def upsert(self, batch_state: DataFrame, batch_id: int) -> DataFrame:
         """Merge ``batch_state`` as batch ``batch_id`` and return the resulting state.
 
-        A ``batch_id`` not newer than the latest applied one is ignored.
+        A ``batch_id`` not newer than the latest applied one is ignored. A version whose write
+        was interrupted never counts, and its batch is merged again.
         """
         latest = self.latest_version()
         if latest is not None and batch_id <= latest:
             return self.current()
-        merged = merge_state(self.current(), batch_state).withColumn("version", F.lit(batch_id).cast("long"))
-        merged.write.mode("append").partitionBy("version").parquet(self.root)
+        merged = merge_state(self.current(), batch_state)
+        merged.write.parquet(f"{self.root}/version={int(batch_id)}/attempt={time.time_ns()}")
         return self.current()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -272,3 +273,16 @@ def test_daily_run_reads_the_feed_once(spark, tmp_dir):
     outcome = daily_run(spark, fetches, topic, ResultTable(path=os.path.join(tmp_dir, "results")), os.path.join(tmp_dir, "q"))
     assert len(os.listdir(fetched)) == 1
     assert [r.customer_id for r in outcome.scores.collect()] == ["c0"]
+
+
+def test_interrupted_state_version_is_passed_over(spark, tmp_dir):
+    store = StateStore(spark, os.path.join(tmp_dir, "state"))
+    store.upsert(state_of(line_items(golden_log(spark, [1, 3]), keep=())), 0)
+    before = sorted(map(str, store.current().collect()))
+    later = state_of(line_items(golden_log(spark, [2]), keep=()))
+    after = sorted(map(str, store.upsert(later, 1).collect()))
+    # As if the write of version 1 had been cut off before its commit.
+    done = glob.glob(os.path.join(tmp_dir, "state", "version=1", "attempt=*", "_SUCCESS"))
+    os.rename(done[0], os.path.join(tmp_dir, "moved"))
+    assert sorted(map(str, store.current().collect())) == before
+    assert sorted(map(str, store.upsert(later, 1).collect())) == after
