@@ -2,7 +2,8 @@
 
 A document is toxic when at least one of its sentences is. Each sentence gets a probability
 from the words in it, and a noisy-or joins them: the document is clean only if every
-sentence is. Training fits the word weights so that this agrees with the document labels, so
+sentence is. A sentence without any suspicious word adds nothing, so length alone makes no text
+toxic. Training fits the word weights so that this agrees with the document labels, so
 the sentences that made a document toxic are found without any label on a sentence.
 """
 
@@ -28,8 +29,9 @@ _RATE = 0.1
 _HIDDEN = 0.5  # part of the words that each step leaves out
 _PROOF = 1  # documents that a feature must explain to get any weight
 _START = -7.0
+_UNEXPLAINED = -4.0  # high enough that words found everywhere get no weight in its place
 _SEEN = 5  # documents that a feature must occur in
-_SMALLEST = 0.02
+_SMALLEST = 0.5  # lower weights say next to nothing, but on frequent words they add up in a long text
 _REMEMBERED = 500_000
 _SPAN = re.compile(r"(?:[^.!?\n]|[.!?](?!\s))+[.!?\n]*")
 _WORD = re.compile(r"[^\W\d_]+")
@@ -50,11 +52,12 @@ def _softplus(z: np.ndarray) -> np.ndarray:
 
 
 def train(texts: Iterable[str], labels: Iterable[int]) -> dict[str, float]:
-    """Weights by feature, and the weight of every sentence under the empty name.
+    """Weights by feature, and under the empty name the base that the weights of a sentence add to.
 
     Follows the gradient of the likelihood of the document labels under the noisy-or. Words only
     ever speak for toxicity, and a penalty keeps weight from those that would explain but a
-    few labels, which may be wrong. Each step sees only part of the words, so that a toxic word
+    few labels, which may be wrong. Labels that no word explains are left to one term per document, which
+    scoring leaves out. Each step sees only part of the words, so that a toxic word
     is learned even where others beside it explain the label.
     """
     words: dict[str, int] = {}
@@ -78,30 +81,30 @@ def train(texts: Iterable[str], labels: Iterable[int]) -> dict[str, float]:
     feature, owner = feature[seen[feature]], owner[seen[feature]]
 
     random = np.random.default_rng(len(labels))
-    weights, base = np.zeros(len(names)), _START
+    weights, unexplained = np.zeros(len(names)), _UNEXPLAINED
     mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, _STEPS + 1 if len(labels) else 1):
         shown = random.random(len(of_word)) >= _HIDDEN
         word, at = of_word[shown], in_sentence[shown]
         by_word = np.bincount(owner, weights[feature], len(words))
-        score = base + np.bincount(at, by_word[word], len(of_doc))
-        clean = np.bincount(of_doc, _softplus(score), len(labels))  # minus the log of the chance of no toxic sentence
+        score = _START + np.bincount(at, by_word[word], len(of_doc))
+        clean = _softplus(unexplained) + np.bincount(of_doc, _softplus(score) - _softplus(_START), len(labels))  # minus the log of the chance of no toxic sentence
         pull = np.where(labels > 0, -1 / np.expm1(np.maximum(clean, 1e-9)), 1.0)
         slope = pull[of_doc] / (1 + np.exp(-score)) / len(labels)
         to_word = np.bincount(word, slope[at], len(words))
-        slopes = np.append(np.bincount(feature, to_word[owner], len(names)) + _PROOF / len(labels), slope.sum())
+        slopes = np.append(np.bincount(feature, to_word[owner], len(names)) + _PROOF / len(labels), pull.mean() / (1 + np.exp(-unexplained)))
         mean = 0.9 * mean + 0.1 * slopes
         square = 0.99 * square + 0.01 * slopes**2
         move = _RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
-        weights, base = np.maximum(weights - move[:-1], 0), base - move[-1]
+        weights, unexplained = np.maximum(weights - move[:-1], 0), unexplained - move[-1]
 
     # With all words in view the scores are too high; one factor and the base weight set that right.
     by_sentence = np.bincount(in_sentence, np.bincount(owner, weights[feature], len(words))[of_word], len(of_doc))
-    factor, settings = 1.0, [(a, b) for a in np.arange(0.3, 1.3, 0.1) for b in np.arange(-11.0, -3.0, 0.5)]
+    factor, base, settings = 1.0, _START, [(a, b) for a in np.arange(0.3, 1.3, 0.1) for b in np.arange(-11.0, -3.0, 0.5)]
     if len(labels):
         losses = []
         for a, b in settings:
-            clean = np.maximum(np.bincount(of_doc, _softplus(b + a * by_sentence), len(labels)), 1e-9)
+            clean = _softplus(unexplained) + np.bincount(of_doc, _softplus(b + a * by_sentence) - _softplus(b), len(labels))
             losses.append(np.where(labels > 0, -np.log(-np.expm1(-clean)), clean).sum())
         factor, base = settings[int(np.argmin(losses))]
     weights = factor * weights
@@ -127,8 +130,11 @@ class Scorer:
         """The probability that a text is toxic, and the sentences that more likely are than not."""
         clean, offending, base = 0.0, [], self.weights.get("", _START)
         for start, sentence in sentences(text):
-            z = base + sum(map(self._word, set(_WORD.findall(sentence.lower()))))
-            clean += log1p(exp(z)) if z < 30 else z
+            weight = sum(map(self._word, set(_WORD.findall(sentence.lower()))))
+            if not weight:
+                continue
+            z = base + weight
+            clean += (log1p(exp(z)) if z < 30 else z) - log1p(exp(base))
             if z >= 0:
                 offending.append((start, 1 / (1 + exp(-z))))
         return 1 - exp(-clean), offending

@@ -173,6 +173,17 @@ def test_quality_and_toxicity_on_held_out_documents(spark):
     assert toxic["score"][901] == 0 and 0 <= good[901] <= 1
 
 
+def test_length_makes_no_text_toxic():
+    # Made-up documents with a made-up insult; a tenth of the labels is wrong.
+    texts = [f"The river runs. The {'grumblehead' if i % 4 == 0 else 'tree'} walks. Bread is green." for i in range(400)]
+    weights = toxicity.train(texts, [int((i % 4 == 0) != (i % 10 == 3)) for i in range(400)])
+    clean = "The river runs under the tree.\n" * 100_000
+    for scorer in (toxicity.Scorer(weights), toxicity.Scorer(toxicity.train([], []))):
+        assert scorer.score(clean) == (0, [])
+    value, offending = toxicity.Scorer(weights).score(clean + "A grumblehead walks.")
+    assert value >= 0.3 and [start for start, _ in offending] in ([], [len(clean)])
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, label int")
