@@ -1,6 +1,7 @@
 """Secrets in documents: a wide search for candidates, then a forest that removes false alarms.
 
-Any long run of letters and digits may be a key, a card number, a checksum or a file name. A
+Any long run of letters and digits may be a key, a card number, a checksum or a file name, and
+whatever is assigned to the name of a credential may be a password. A
 random forest tells secrets from the rest by how a candidate is built, by how much of it is
 made of ordinary words, and by what stands around it. It learns from findings that were
 labelled before.
@@ -16,8 +17,26 @@ from pyspark.sql import functions as F
 
 from basketscore.llm.tables import stored, text_or_empty
 
-#: At least 16 letters, digits or signs of Base64, with a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+#: The end of a text that a credential follows: its name and a sign of assignment, or the user in a URL.
+NAMED = (
+    r"(?:(?i:token|secret|passw(?:or)?d|passphrase|pwd|bearer|credential|private|auth(?!or(?!i))|(?:api|key)s?(?-i:(?![a-z])))"
+    r"[\w.-]{0,40}[\"'\]]{0,3}[ \t]{0,9}[=:]{1,3}>?[ \t]{0,9}[\"']?|://[^\s/@\"']{0,255}:)"
+)
+
+#: The password of a URL; a named value, in quotes or up to a space or the next parameter; or at least 16
+#: letters, digits or signs of Base64 with a digit among them, and padding.
+CANDIDATE = (
+    r"(?<=:)(?<=://[^\s/@\"']{0,255}:)(?:[^\s\"'/?#]+(?=@)|(?![0-9]{1,5}[/?#])[^\s\"'@]+(?=@))"
+    r"|(?=[^\s\"'=:>])(?<=[=:>\"' \t])(?<=[=:]>?[ \t]{0,9}[\"']?)(?<=" + NAMED + r")(?<!://[^\s/@\"']{0,255}:)(?!//)"
+    r"(?:(?<=\")(?:(?!(?<!\\)\")[^\n])++(?=\")|(?<=')(?:(?!(?<!\\)')[^\n])++(?=')|(?:(?!&[\w.-]{1,99}=|[,;)\]}]+(?:\s|$))[^\s\"'])++)"
+    r"|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]|[\"'][^\s\"',;)\]}]))?"
+)
+
+#: Keys that their issuers mark by a public prefix.
+KEY_FORMATS = (
+    r"^((AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
+    r"|AIza[\w-]{35}|[sr]k_(live|test)_[A-Za-z0-9]{16,}|sk-[\w-]{20,}|npm_[A-Za-z0-9]{36}|eyJ[\w-]{10,}.*)$"
+)
 
 #: Words that name credentials, and parts of paths with made-up ones.
 CREDENTIAL_WORDS = r"(?i)(token|secret|passw(or)?d|pwd|api|auth|bearer|credential|private|key)"
@@ -27,7 +46,7 @@ SAMPLE_PATHS = r"(?i)(test|example|sample|fixture|doc|demo)"
 DICTIONARY = 5_000
 
 _AROUND = 60
-_FEATURES = ["length", "distinct", "digits", "capitals", "turns", "ordinary", "sample_path", "credential", "assigned", "quoted"]
+_FEATURES = ["length", "distinct", "digits", "capitals", "turns", "ordinary", "sample_path", "credential", "assigned", "named", "quoted"]
 
 
 def ordinary_words(texts: Column, docs: DataFrame, most: int = DICTIONARY) -> DataFrame:
@@ -41,11 +60,11 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     and the characters ``before`` and ``after`` it."""
     rows = docs.select(
         F.col(f"`{id_col}`").alias(id_col), text_or_empty(path_col).alias("path"), text_or_empty(text_col).alias("text")
-    ).where(F.col("text").rlike(CANDIDATE))
+    ).withColumn("values", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).where(F.size("values") > 0)
     between = F.split("text", CANDIDATE, -1)
     found = F.arrays_zip(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), 0).alias("value"),
-        F.transform(between, lambda part: F.right(part, F.lit(_AROUND))).alias("before"),
+        F.col("values").alias("value"),
+        F.transform(between, lambda part, i: F.right(F.concat(F.coalesce(F.get("values", i - 1), F.lit("")), part), F.lit(_AROUND))).alias("before"),
         F.slice(F.transform(between, lambda part: F.left(part, F.lit(_AROUND))), 2, F.size(between)).alias("after"),
     )
     return rows.select(id_col, "path", F.posexplode(found).alias("place", "found")).select(
@@ -74,6 +93,7 @@ def _described(found: DataFrame, dictionary: DataFrame) -> DataFrame:
             "sample_path": F.col("path").rlike(SAMPLE_PATHS).cast("double"),
             "credential": F.col("before").rlike(CREDENTIAL_WORDS).cast("double"),
             "assigned": F.col("before").rlike(r"[=:]\s*[\"']?$").cast("double"),
+            "named": F.col("before").rlike(NAMED + "$").cast("double"),
             "quoted": (F.col("before").rlike("[\"']$") & F.col("after").rlike("^[\"']")).cast("double"),
         }
     )
@@ -82,11 +102,15 @@ def _described(found: DataFrame, dictionary: DataFrame) -> DataFrame:
 def known_formats(found: DataFrame) -> DataFrame:
     """Labels for findings whose format leaves no doubt, for want of reviewed ones.
 
-    Returns ``value`` and ``label``: 1 for a hexadecimal key of 40 digits that is assigned to the name of a
-    credential, 0 for a plain number.
+    Returns ``value`` and ``label``: 1 for a key with a public prefix, a hexadecimal key of 32, 40 or 64 digits that
+    is assigned to the name of a credential, and the password of a URL; 0 for a plain number without such a
+    name, and for words and signs that stand in for a value.
     """
-    key = F.col("value").rlike("^(?=.*[A-Fa-f])[0-9A-Fa-f]{40}$") & F.col("before").rlike(CREDENTIAL_WORDS + r"\s*[=:]\s*[\"']?$")
-    label = F.when(key, 1).when(F.col("value").rlike("^[0-9]+$"), 0)
+    value, before = F.col("value"), F.col("before")
+    named = before.rlike(NAMED + "$")
+    key = value.rlike(KEY_FORMATS) | (named & value.rlike("^(?=.*[A-Fa-f])([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{64})$"))
+    blank = value.rlike(r"(?i)^(null|none|nil|true|false|undefined|[*.x]+|<.*>|\$?\{.*)$")
+    label = F.when(blank, 0).when(key | before.rlike(r"://[^\s/@\"']*:$"), 1).when(value.rlike("^[0-9]+$") & ~named, 0)
     return found.select("value", label.alias("label")).where("label is not null").groupBy("value").agg(F.max("label").alias("label"))
 
 
@@ -104,7 +128,7 @@ def scan(
     columns of :func:`candidates`, ``score`` (the chance of a secret) and ``secret``.
 
     Null texts hold nothing. Repeated rows are reported again. Where the labels know only one kind of
-    finding no false alarm can be learned, and every candidate counts as a secret.
+    finding no forest can learn, and the candidates with a credential's name or a public prefix count as secrets.
     """
     found = stored(candidates(docs, id_col, text_col, path_col), "secret-candidates")
     if labelled is None:
@@ -116,7 +140,8 @@ def scan(
     kinds = learn.select("label").distinct().count()
     result = [id_col, "place", "value", "path", "before", "after"]
     if kinds < 2:
-        return rows.select(*result, F.lit(1.0).alias("score"), F.lit(True).alias("secret"))
+        plain = (F.col("named") > 0) | F.col("value").rlike(KEY_FORMATS)
+        return rows.select(*result, plain.cast("double").alias("score"), plain.alias("secret"))
     forest = RandomForestClassifier(numTrees=20, maxDepth=5, seed=11, featureSubsetStrategy="sqrt").fit(learn)
     judged = forest.transform(rows).withColumn("score", vector_to_array("probability")[1])
     return judged.select(*result, "score", (F.col("score") >= 0.5).alias("secret"))

@@ -152,6 +152,28 @@ def test_secrets_in_text(spark):
     assert len(found) == 80 and all(r.secret == (r.doc_id < 100) for r in found)
 
 
+def test_short_and_named_secrets(spark):
+    # Made-up credentials.
+    key = hashlib.sha1(b"x").hexdigest()
+    texts = {
+        'password = "Tr0ub4dor&3"': "Tr0ub4dor&3",
+        "passphrase: 'correct horse battery'": "correct horse battery",
+        "postgres://app:p.w!d@db:5432/shop": "p.w!d",
+        f"?api_key={key}&user=1": key,
+        f"my_secret_token_2024={key}": key,
+        'secret = "c2VjcmV0IHZhbHVlMTIz=="': "c2VjcmV0IHZhbHVlMTIz==",
+        "password=" + "a!" * 100_000: "a!" * 100_000,
+    }
+    rows = [(i, text, "src") for i, text in enumerate(texts)] + [(100 + i, f"card {4000_0000_0000_0000 + i}", "src") for i in range(9)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for part in (data, data.where("doc_id != 2 and doc_id < 3 or doc_id >= 100")):
+        found = secrets.scan(part).collect()
+        secret = {(r.doc_id, r.value) for r in found if r.secret}
+        ids = {r.doc_id for r in found if r.doc_id < 100}
+        assert secret >= {(i, value) for i, value in enumerate(texts.values()) if i in ids}
+        assert len(ids) == part.where("doc_id < 100").count() and not any(i >= 100 for i, _ in secret)
+
+
 def test_quality_and_toxicity_on_held_out_documents(spark):
     # Made-up documents: shouted ones are bad, and those with the made-up insult are toxic.
     rng = random.Random(1)
