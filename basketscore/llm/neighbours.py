@@ -27,6 +27,9 @@ QUERY_BLOCK = 4096
 _BATCH = 256
 _AT_ONCE = 4
 
+_ENTRY = 2.0**-16  # steps of a unit vector's numbers within which vectors share an entry of the index
+_EQUAL = 2.0**-40  # and within which they count as one direction
+
 
 def _nearest(points: np.ndarray, ids: np.ndarray, queries: np.ndarray) -> np.ndarray:
     """Squared distances from each query to its row of points; infinite where an id is -1."""
@@ -115,8 +118,18 @@ def build(points: np.ndarray, links: int = LINKS, beam: int = BEAM, slack: float
     return graph
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+def _divided(vector: Column, size: Column) -> Column:
+    return F.transform(F.array(size), lambda own: F.transform(vector, lambda x: x / own))[0]  # works the size out once
+
+
+def _direction(vector: Column) -> Column:
+    """The unit vector; dividing by the largest number first keeps the squares in range."""
+    scaled = _divided(vector, F.array_max(F.transform(vector, F.abs)))
+    return _divided(scaled, F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)))
+
+
+def _steps(vector: Column, step: float) -> Column:
+    return F.transform(vector, lambda x: F.rint(x / step).cast("long"))
 
 
 def nearest(
@@ -136,8 +149,9 @@ def nearest(
     double precision. Equal scores are ordered by id.
 
     Rows without an id, and vectors that are null, zero or hold a null or a number that is
-    not finite, take no part. Only vectors of one length are compared. Equal vectors are
-    indexed once, with the smallest ids that an answer can need; repeated rows count once.
+    not finite, take no part. Only vectors of one length are compared. Vectors of
+    (almost) one direction share an entry of the index and are scored one by one; of those with the same
+    direction only the smallest ids that an answer can need are kept. Repeated rows count once.
     """
     value = F.col("vector")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -146,41 +160,62 @@ def nearest(
         .where("id is not null and vector is not null")
         .where(F.coalesce(finite & F.exists(value, lambda x: x != 0), F.lit(False)))
     )
-    smallest = rows.withColumn("place", F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))).where(F.col("place") <= k + 1)
-    entries = smallest.groupBy("vector").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-    entries = stored(entries.select(F.monotonically_increasing_id().alias("entry"), "vector", "ids", F.size("vector").alias("length")), "vectors")
-    questions = stored(rows.where("asks").select("id", "vector").distinct().join(entries.select("entry", "vector"), "vector").select("entry", "id"), "queries")
+    rows = rows.withColumn("vector", _direction(value)).withColumn("direction", _steps(value, _EQUAL))
+    smallest = rows.withColumn("place", F.dense_rank().over(Window.partitionBy("direction").orderBy("id"))).where(F.col("place") <= k + 1)
+    members = smallest.groupBy("direction").agg(F.array_sort(F.collect_set("id")).alias("ids"), F.min_by("vector", "id").alias("vector"))
+    groups = members.groupBy(_steps(value, _ENTRY)).agg(F.array_sort(F.collect_list(F.struct("ids", "vector"))).alias("members"))
+    entries = stored(
+        groups.select(
+            F.monotonically_increasing_id().alias("entry"),
+            F.flatten("members.vector").alias("vectors"),
+            F.flatten("members.ids").alias("ids"),
+            F.transform("members.ids", F.size).alias("counts"),
+            F.size(F.col("members")[0]["vector"]).alias("length"),
+        ),
+        "vectors",
+    )
+    asking = rows.where("asks").groupBy("direction").agg(F.min_by("vector", "id").alias("vector"))
+    asked = stored(asking.select(F.monotonically_increasing_id().alias("entry"), "direction", "vector", F.size("vector").alias("length")), "asked")
+    questions = stored(rows.where("asks").select("id", "direction").distinct().join(asked, "direction").select("entry", "id"), "queries")
 
     shards = max(1, -(-entries.count() // shard))
-    asked = entries.join(questions.select("entry").distinct(), "entry", "left_semi")
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
 
+    def points_of(part: pd.DataFrame) -> np.ndarray:
+        return np.stack([own[:length] for own, length in zip(part["vectors"], part["length"])]).astype(np.float32)
+
     def index(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("entry")
-        part["links"] = list(build(_unit(np.stack(part["vector"])), links, beam))
+        part["links"] = list(build(points_of(part), links, beam))
         part["place"] = range(len(part))
         return part
 
     place = F.pmod(F.xxhash64("entry"), F.lit(shards))
     kind = entries.schema["ids"].dataType.simpleString()
     indexed = entries.withColumn("shard", place).groupBy("length", "shard").applyInPandas(
-        index, f"entry long, vector array<double>, ids {kind}, length int, shard long, links array<long>, place long"
+        index, f"entry long, vectors array<double>, ids {kind}, counts array<int>, length int, shard long, links array<long>, place long"
     )
 
     def search(part: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found: dict[str, list] = {"entry": [], "id": [], "score": []}
         if len(part) and len(queries):
             part = part.sort_values("place")
-            exact, graph, ids = np.stack(part["vector"]), np.stack(part["links"]), part["ids"].to_numpy()
-            points, norms = _unit(exact), np.linalg.norm(exact, axis=1)
+            points, graph = points_of(part), np.stack(part["links"])
+            exact = np.concatenate(list(part["vectors"])).reshape(-1, points.shape[1])
+            first = np.cumsum([0, *map(len, part["counts"])])
+            ids = np.split(np.concatenate(list(part["ids"])), np.cumsum(np.concatenate(list(part["counts"])))[:-1])
+            slack = 4 * _ENTRY * points.shape[1] ** 0.5 + 1e-5  # by which a member may be nearer than its entry
             for start in range(0, len(queries), _BATCH):
                 batch = queries.iloc[start : start + _BATCH]
                 asking = np.stack(batch["vector"])
-                best, _ = walk(points, graph, _unit(asking), beam)
-                for entry, query, near in zip(batch["entry"], asking, best[:, : 2 * k + 2]):
-                    near = near[near >= 0]
-                    scores = exact[near] @ query / (norms[near] * np.linalg.norm(query))
-                    for at, score in zip(near, scores):
+                best, far = walk(points, graph, asking.astype(np.float32), beam)
+                for entry, query, near, apart in zip(batch["entry"], asking, best, far):
+                    near = near[(near >= 0) & (apart <= apart[min(k, len(apart) - 1)] + slack)]
+                    own = np.concatenate([np.arange(first[at], first[at + 1]) for at in near])
+                    scores = exact[own] @ query
+                    equal = np.round(scores, 12)
+                    needed = equal >= np.sort(equal)[-min(k + 1, len(equal))]
+                    for at, score in zip(own[needed], scores[needed]):
                         found["entry"] += [entry] * len(ids[at])
                         found["id"] += list(ids[at])
                         found["score"] += [score] * len(ids[at])
@@ -195,7 +230,7 @@ def nearest(
         .cogroup(visits.groupBy("length", "shard", "block"))
         .applyInPandas(search, f"entry long, id {entries.schema['ids'].dataType.elementType.simpleString()}, score double")
     )
-    top = met.withColumn("rank", F.row_number().over(Window.partitionBy("entry").orderBy(F.desc("score"), "id"))).where(F.col("rank") <= k + 1)
+    top = met.withColumn("rank", F.row_number().over(Window.partitionBy("entry").orderBy(F.round("score", 12).desc(), "id"))).where(F.col("rank") <= k + 1)
     answers = questions.withColumnRenamed("id", "query_id").join(top.drop("rank"), "entry").where("id != query_id")
-    ranked = answers.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")))
+    ranked = answers.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy(F.round("score", 12).desc(), "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -144,6 +144,22 @@ def test_nearest_vectors_reach_the_exact_ones(spark):
     assert len(found) == 60 and hits >= 54
 
 
+@pytest.mark.parametrize("kind", ["double", "float"])
+def test_scaled_copies_of_a_vector_are_all_reached(spark, kind):
+    points = np.random.default_rng(4).normal(size=(400, 16))
+    points[100:300] = points[100] * np.linspace(0.1, 30, 200)[:, None]
+    points = points.astype(np.float32 if kind == "float" else float).astype(float)
+    rows = [(i, p.tolist()) for i, p in enumerate(points)]
+    found = neighbours.nearest(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>"), F.col("vec_id") == 250).collect()
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    scores = np.round(unit @ unit[250], 12)
+    scores[250] = -2
+    best = np.lexsort((np.arange(400), -scores))[:5]
+    found = sorted(found, key=lambda r: r.rank)
+    assert np.allclose([r.score for r in found], scores[best], atol=1e-12, rtol=0)
+    assert kind == "float" or [r.vec_id for r in found] == [100, 101, 102, 103, 104]
+
+
 def test_secrets_in_text(spark):
     # Made-up credentials and numbers.
     rows = [(i, f'set token = "{hashlib.sha1(str(i).encode()).hexdigest()}" now', "src") for i in range(40)]
