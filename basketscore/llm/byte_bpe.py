@@ -222,7 +222,7 @@ def coder(ranks: bytes, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     return ByteBpe(rank_table(ranks), pattern)
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in parts of about ``TOGETHER`` bytes of text."""
     part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False)) // TOGETHER
     cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), batch.num_rows]
@@ -240,7 +240,7 @@ def encode(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(ranks, pattern)
-        for batch in chain.from_iterable(map(_slices, batches)):
+        for batch in chain.from_iterable(map(slices, batches)):
             yield pa.RecordBatch.from_arrays([batch.column(0), bpe.encode(batch.column(1))], [id_col, "tokens"])
 
     return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, tokens array<int>")

@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketscore.llm import byte_bpe, chats, exact_dedup, mixing, neighbours, quality, secrets, simhash, toxicity, urls
+from basketscore.llm import (
+    byte_bpe,
+    chats,
+    exact_dedup,
+    fill_middle,
+    filter_audit,
+    mixing,
+    neighbours,
+    quality,
+    secrets,
+    simhash,
+    token_counts,
+    toxicity,
+    urls,
+)
 from basketscore.llm.tables import fold, read
 
 
@@ -100,3 +114,37 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:
     """Every candidate for a secret in the documents, with the forest's opinion of it."""
     return secrets.scan(read(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove per language, at every step of every order."""
+    labels = read(spark, root, "labels")
+    labels = labels.select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_audit.interactions(filter_audit.failures(read(spark, root, "documents")), labels)
+
+
+def moved_middles(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training.
+
+    Returns digests of the moved text and of the text restored from it.
+    """
+    found = fill_middle.restore(fill_middle.fill_middle(read(spark, root, "documents")))
+    return found.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def token_totals(spark: SparkSession, root: str, tokenizer_path: str | None = None, limit: int = 2048) -> DataFrame:
+    """The number of tokens of every document, and whether it is over ``limit``.
+
+    The tokenizer is by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.count_tokens(read(spark, root, "documents"), token_counts.read_tokenizer(path))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
