@@ -16,7 +16,7 @@ from basketscore.functions.json import (
     parse_items,
     parse_record,
 )
-from basketscore.functions.money import cents_text, line_amount, unrounded_amount
+from basketscore.functions.money import cents_text, line_amount, unrounded_total
 from basketscore.functions.scoring import rfm_code, score_fewer_is_better, score_more_is_better
 
 __all__ = [
@@ -36,6 +36,6 @@ __all__ = [
     "rfm_code",
     "score_fewer_is_better",
     "score_more_is_better",
-    "unrounded_amount",
+    "unrounded_total",
     "utc_date",
 ]

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 CORRUPT_FIELD = "_corrupt_record"
 
-#: Field of the mark that is put behind a text before it is parsed.
+#: Field of the mark that is put behind a text before it is parsed. Its value is the text's
+#: length, so that no text can hold its own mark by accident.
 END_FIELD = "_end_of_text"
 
 #: The three fields the scorer reads from a record value. ``purchase_date`` is read as
@@ -25,7 +26,7 @@ RECORD_SCHEMA = T.StructType(
         T.StructField("product", T.StringType()),
         T.StructField("customer_id", T.StringType()),
         T.StructField("purchase_date", T.VariantType()),
-        T.StructField(END_FIELD, T.BooleanType()),
+        T.StructField(END_FIELD, T.LongType()),
     ]
 )
 
@@ -50,20 +51,24 @@ def parse_record(value: Column) -> Column:
     as the first element of a list that ends in a mark: a text that is one whole object gives
     exactly that object and the mark (:func:`is_whole_object`).
     """
-    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_FIELD}":true}}]'))
+    marked = F.concat(F.lit("["), value, F.lit(f',{{"{END_FIELD}":'), F.length(value), F.lit("}]"))
     return F.from_json(marked, T.ArrayType(RECORD_SCHEMA), STRICT)
 
 
-def is_whole_object(parsed: Column) -> Column:
-    """True when the text given to :func:`parse_record` was one JSON object and nothing else."""
-    ended = F.get(parsed, F.lit(1))[END_FIELD]
+def is_whole_object(parsed: Column, value: Column) -> Column:
+    """True when ``value``, parsed by :func:`parse_record`, was one JSON object and nothing else."""
+    ended = F.get(parsed, F.lit(1))[END_FIELD] == F.length(value)
     return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & ended, F.lit(False))
 
 
+def _end_name(text: Column) -> Column:
+    return F.concat(F.lit(END_FIELD), F.length(text))
+
+
 def parse_list(text: Column) -> Column:
     """The JSON text of each element when the whole text is one JSON array, else NULL."""
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(f',["{END_FIELD}"]]')), "array<array<string>>", STRICT)
-    ended = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == F.array(F.lit(END_FIELD)))
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), _end_name(text), F.lit('"]]')), "array<array<string>>", STRICT)
+    ended = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == F.array(_end_name(text)))
     return F.when(ended, F.get(marked, F.lit(0)))
 
 
@@ -82,14 +87,45 @@ def parse_items(product: Column) -> Column:
     """Read product JSON text as ``array<struct<name, price, quantity>>``.
 
     An array gives its elements in order and a lone object a one-item list; NULL and
-    any other text give NULL. A NULL element stays a NULL item. ``price`` accepts JSON
-    numbers only; ``quantity`` accepts 32-bit JSON integers only (``2.0`` is NULL).
+    any other text give NULL, also an array or object with more text behind it. A NULL
+    element stays a NULL item. ``price`` accepts JSON numbers only; ``quantity`` accepts
+    32-bit JSON integers only (``2.0`` is NULL).
 
+    The text is read as the first element of a list that ends in an item named as a mark.
     An element that is no object makes the typed read fail, so such a list is read again
     element by element; that element gives an item without values.
     """
-    one_by_one = F.transform(F.from_json(product, "array<string>", STRICT), lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
-    return F.coalesce(F.from_json(product, ITEMS_SCHEMA, STRICT), one_by_one)
+
+    def before_mark(end: str, schema: T.DataType, name_of) -> Column:
+        opened, closed = end.split("|")
+        marked = F.concat(F.lit("["), product, F.lit(f',{opened}{{"name":"'), _end_name(product), F.lit(f'"}}{closed}]'))
+        parsed = F.from_json(marked, T.ArrayType(schema), STRICT)
+        ended = (F.size(parsed) == 2) & (name_of(F.get(parsed, F.lit(1))) == _end_name(product))
+        return F.when(ended, F.get(parsed, F.lit(0)))
+
+    items = before_mark("[|]", ITEMS_SCHEMA, lambda last: F.get(last, F.lit(0))["name"])
+    lone = before_mark("|", ITEM_SCHEMA, lambda last: last["name"])
+    one_by_one = F.transform(parse_list(product), lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
+    return F.coalesce(items, F.when(lone.isNotNull(), F.array(lone)), one_by_one)
+
+
+def ids_as_written(text: Column, *fields: str) -> Column:
+    """The numbers with a fraction or an exponent that ``text`` gives for the id ``fields``, as written.
+
+    Spark's reader returns such a number in its own spelling (``1.5`` for ``1.50``).
+    """
+    number = r"-?[0-9]+(?=[.eE])(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    return F.regexp_extract_all(text, F.lit(rf'"(?:{"|".join(fields)})"\s*:\s*({number})'), F.lit(1))
+
+
+def as_written(parsed_id: Column, written: Column) -> Column:
+    """An id in the spelling that :func:`ids_as_written` found for its number, else unchanged.
+
+    Where a text spells one number in several ways, the last one counts.
+    """
+    same = F.filter(written, lambda x: x.try_cast("double") == parsed_id.try_cast("double"))
+    fractional = parsed_id.contains(".") | parsed_id.contains("E")
+    return F.when(fractional, F.coalesce(F.try_element_at(same, F.lit(-1)), parsed_id)).otherwise(parsed_id)
 
 
 def json_string(text: Column) -> Column:

@@ -7,11 +7,12 @@ and do not depend on the order in which partitions are summed.
 from __future__ import annotations
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Type of one rounded line amount.
 AMOUNT_TYPE = "decimal(18,2)"
-#: Type used to sum unrounded products exactly.
-WIDE_TYPE = "decimal(38,18)"
+#: Types of the whole and the fractional part of an unrounded product.
+WHOLE_TYPE, FRACTION_TYPE = "decimal(28,0)", "decimal(19,18)"
 
 
 def line_amount(quantity: Column, price: Column) -> Column:
@@ -23,12 +24,18 @@ def line_amount(quantity: Column, price: Column) -> Column:
     return (quantity * price).try_cast(AMOUNT_TYPE)
 
 
-def unrounded_amount(quantity: Column, price: Column) -> Column:
-    """``quantity * price`` as a double product held exactly in a wide decimal.
+def unrounded_total(quantity: Column, price: Column) -> Column:
+    """Aggregate: the sum of the double products ``quantity * price``, as a double.
 
-    NULL for products of 1e20 and above, which do not fit.
+    Whole and fractional parts are summed apart as decimals, so the sum is exact in any order and
+    has room for more than a billion products. Only products of 1e28 and more are summed
+    as doubles. Lines without a price or quantity are skipped; NULL if none is left.
     """
-    return (quantity * price).try_cast(WIDE_TYPE)
+    product = quantity * price
+    whole = F.rint(product).try_cast(WHOLE_TYPE)
+    fraction = F.when(whole.isNotNull(), (product - F.rint(product)).try_cast(FRACTION_TYPE))
+    parts = [F.sum(whole), F.sum(fraction), F.sum(F.when(whole.isNull(), product))]
+    return F.when(F.count(product) > 0, sum((F.coalesce(p.cast("double"), F.lit(0.0)) for p in parts), F.lit(0.0)))
 
 
 def cents_text(total: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import DEFAULT_AS_OF, days_since
+from basketscore.functions.money import unrounded_total
 
 
 def customer_metrics(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
@@ -61,16 +62,5 @@ def monetary_total(lines: DataFrame) -> DataFrame:
 
 
 def monetary_unrounded(lines: DataFrame) -> DataFrame:
-    """Sum of the unrounded ``quantity * price`` products per customer, as a double.
-
-    Products are summed as wide decimals, so the result does not depend on the order
-    of summation. Products too large for that are summed as doubles and added. Lines lacking
-    a price or quantity are skipped.
-    """
-    from basketscore.operators.transactions import with_unrounded_amount
-
-    widened = with_unrounded_amount(lines)
-    large = F.when(F.col("raw_amount").isNull(), F.col("quantity") * F.col("price"))
-    sums = widened.groupBy("customer_id").agg(F.try_sum("raw_amount").cast("double").alias("usual"), F.sum(large).alias("large"))
-    total = F.coalesce(F.col("usual") + F.col("large"), "usual", "large")
-    return sums.select("customer_id", total.alias("total_price"))
+    """Exact sum of the unrounded ``quantity * price`` products per customer, as a double."""
+    return lines.groupBy("customer_id").agg(unrounded_total(F.col("quantity"), F.col("price")).alias("total_price"))

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import DEFAULT_DATE_PATTERN, parse_purchase_date
-from basketscore.functions.json import is_whole_object, parse_items as items_of, parse_record, variant_string
-from basketscore.functions.money import line_amount, unrounded_amount
+from basketscore.functions.json import as_written, ids_as_written, is_whole_object, parse_items as items_of, parse_record, variant_string
+from basketscore.functions.money import line_amount
 
 _REC = "_rec"
 
@@ -41,11 +41,12 @@ def parse_transactions(records: DataFrame, value_col: str = "value") -> DataFram
     """
     value = F.col(value_col).cast("string")
     staged = records.withColumn(_REC, parse_record(value))
-    obj, rec = is_whole_object(F.col(_REC)), F.get(_REC, F.lit(0))
+    obj, rec = is_whole_object(F.col(_REC), value), F.get(_REC, F.lit(0))
+    customer = as_written(rec["customer_id"], ids_as_written(value, "customer_id"))
     return staged.select(
         *[c for c in records.columns if c not in ("is_object", "customer_id", "purchase_date", "product")],
         obj.alias("is_object"),
-        F.when(obj, rec["customer_id"]).alias("customer_id"),
+        F.when(obj, customer).alias("customer_id"),
         F.when(obj, variant_string(rec["purchase_date"])).alias("purchase_date"),
         F.when(obj, rec["product"]).alias("product"),
     )
@@ -105,11 +106,6 @@ def line_items(
     )
 
 
-def with_unrounded_amount(lines: DataFrame) -> DataFrame:
-    """Add ``raw_amount``: the unrounded product held exactly in a wide decimal."""
-    return lines.withColumn("raw_amount", unrounded_amount(F.col("quantity"), F.col("price")))
-
-
 def with_row_id(transactions: DataFrame) -> DataFrame:
     """Add ``row_id``: a unique 64-bit id per row, unrelated to the feed's own id.
 

@@ -14,7 +14,7 @@ from basketscore.functions.json import items_json, parse_items
 from basketscore.functions.money import line_amount
 from basketscore.operators.archive import new_transactions
 from basketscore.operators.audit import log_quarantine
-from basketscore.operators.feed import feed_quarantine, feed_records
+from basketscore.operators.feed import feed_quarantine, feed_records, feed_transactions
 from basketscore.operators.metrics import monetary_unrounded
 from basketscore.operators.transactions import line_items, parse_transactions
 from tests.records import log_frame
@@ -238,5 +238,31 @@ def test_unreadable_archive_rows_hide_nothing(spark):
 
 
 def test_very_large_products_count_in_unrounded_totals(spark):
-    lines = spark.createDataFrame([("a", 2, 1e21), ("a", 1, 1.5), ("b", 1, 0.25), ("c", None, 1.0)], "customer_id string, quantity int, price double")
-    assert {r.customer_id: r.total_price for r in monetary_unrounded(lines).collect()} == {"a": 2e21 + 1.5, "b": 0.25, "c": None}
+    rows = [("a", 2, 1e21), ("a", 1, 1.5), ("b", 1, 0.25), ("c", None, 1.0), ("d", 1, 6e19), ("d", 1, 6e19), ("d", 2, 1e20)]
+    rows += [("e", 1, 1e300), ("e", 1, 2.0), ("f", 3, 0.1), ("f", -3, 0.1), ("g", 1, 1e17), ("g", 1, 0.5), ("g", -1, 1e17)]
+    lines = spark.createDataFrame(rows, "customer_id string, quantity int, price double").repartition(4)
+    expected = {"a": 2e21 + 1.5, "b": 0.25, "c": None, "d": 3.2e20, "e": 1e300, "f": 0.0, "g": 0.5}
+    assert {r.customer_id: r.total_price for r in monetary_unrounded(lines).collect()} == expected
+
+
+def test_text_behind_a_product_is_refused(spark):
+    # Made-up product texts: complete lists and objects, and the same with more text behind them.
+    whole = ['[{"name": "a"}]', ' {"name": "a"} ', '[null, {"name": "a"}]', "[]"]
+    broken = ['[{"name": "a"}] tail', '{"name": "a"} x', '{"name": "a"},{"name": "b"}', "[][]", '[{"name": "a"}],[]', '[{"name": "a"}', "5", "null", ""]
+    df = spark.createDataFrame([(text,) for text in [*whole, *broken]], "product string")
+    items = {r.product: r.items for r in df.select("product", parse_items(F.col("product")).alias("items")).collect()}
+    assert [len(items[text]) for text in whole] == [1, 1, 2, 0]
+    assert [items[text] for text in broken] == [None] * len(broken)
+
+
+def test_numbers_stay_ids_as_written(spark):
+    # Made-up ids with fractions and exponents, some in nested fields and strings.
+    ids = {"1.50": "1.50", "1e3": "1e3", '"1.50"': "1.50", "7": "7", "7.0": "7.0", "-0.10": "-0.10", "1.5E+2": "1.5E+2"}
+    values = [f'{{"x": {{"customer_id": 9.10}}, "s": "\\"customer_id\\": 8.20", "customer_id": {number}}}' for number in ids]
+    found = _by_key(parse_transactions(log_frame(spark, [(str(i), v) for i, v in enumerate(values)])).withColumn("key", F.col("key").cast("string")))
+    assert [found[str(i)].customer_id for i in range(len(ids))] == list(ids.values())
+    body = ", ".join(f'{{"transaction_id": {number}, "customer_id": {number}}}' for number in ids)
+    fetches = spark.createDataFrame([(1, 200, f"[{body}]")], "fetch_id long, http_status int, body string")
+    rows = sorted(feed_transactions(fetches).collect(), key=lambda r: r.element_index)
+    assert [(r.transaction_id, r.customer_id) for r in rows if r.element_index != 2] == [(v, v) for i, v in enumerate(ids.values()) if i != 2]
+    assert [r.key for r in sorted(feed_records(fetches).collect(), key=lambda r: r.element_index)][:2] == ["1.50", "1e3"]
