@@ -313,3 +313,24 @@ def customer_id_variants(spark: SparkSession, root: str) -> DataFrame:
     from basketscore.operators.quality import customer_id_variants as variants
 
     return variants(_log(spark, root))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share a basket, with confidence and lift."""
+    from basketscore.operators.baskets import bought_together as pairs
+
+    return pairs(_log(spark, root))
+
+
+def segment_products(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of every product per RFM code of its buyers."""
+    from basketscore.plans.segments import segment_products as products
+
+    return products(_log(spark, root))
+
+
+def score_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose stored RFM code no longer matches the log."""
+    from basketscore.plans.segments import score_changes as changes
+
+    return changes(_log(spark, root), _results(spark, root))

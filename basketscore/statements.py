@@ -248,3 +248,37 @@ CUSTOMER_ID_VARIANTS_SQL = with_fragments(
   FROM transactions WHERE customer_id IS NOT NULL
 ) GROUP BY customer HAVING count(DISTINCT customer_id) > 1""",
 )
+
+#: Pairs of product names that share a record, with confidence and lift.
+PRODUCT_PAIRS_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT a.name AS name_a, b.name AS name_b, count(*) AS baskets,
+       count(*) / any_value(na.n) AS confidence_ab, count(*) / any_value(nb.n) AS confidence_ba,
+       count(*) * CAST((SELECT count(DISTINCT ("partition", "offset")) FROM lines WHERE name IS NOT NULL) AS DOUBLE)
+         / (any_value(na.n) * CAST(any_value(nb.n) AS DOUBLE)) AS lift
+FROM (SELECT DISTINCT "partition", "offset", name FROM lines) a
+JOIN (SELECT DISTINCT "partition", "offset", name FROM lines) b
+  ON a."partition" = b."partition" AND a."offset" = b."offset" AND a.name < b.name
+JOIN (SELECT name, count(DISTINCT ("partition", "offset")) AS n FROM lines GROUP BY name) na ON na.name = a.name
+JOIN (SELECT name, count(DISTINCT ("partition", "offset")) AS n FROM lines GROUP BY name) nb ON nb.name = b.name
+GROUP BY a.name, b.name""",
+)
+
+#: Sales of every product per RFM code.
+SEGMENT_PRODUCTS_SQL = with_fragments(
+    *_SCORED,
+    select="""SELECT concat(recency_score, frequency_score, monetary_score) AS RFM_score, name,
+       count(DISTINCT customer_id) AS customers, count(*) AS lines, sum(quantity) AS quantity, sum(amount) AS sales
+FROM lines JOIN scored USING (customer_id) GROUP BY 1, 2""",
+)
+
+#: Customers whose latest stored code differs from the flagship scores.
+SCORE_CHANGES_SQL = with_fragments(
+    *_SCORED,
+    select="""SELECT customer_id, old_code, new_code FROM (
+  SELECT customer_id, RFM_score AS old_code FROM rfm_table
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY transaction_id DESC) = 1
+) FULL JOIN (
+  SELECT customer_id, concat(recency_score, frequency_score, monetary_score) AS new_code FROM scored WHERE customer_id IS NOT NULL
+) USING (customer_id) WHERE old_code IS DISTINCT FROM new_code""",
+)

@@ -26,6 +26,9 @@ CASES = [
     ("log_resends", jobs.log_resends, statements.LOG_RESENDS_SQL),
     ("log_quarantine", jobs.log_quarantine, statements.LOG_QUARANTINE_SQL),
     ("result_readback", jobs.result_readback, statements.TYPED_RESULTS_SQL),
+    ("bought_together", jobs.bought_together, statements.PRODUCT_PAIRS_SQL),
+    ("segment_products", jobs.segment_products, statements.SEGMENT_PRODUCTS_SQL),
+    ("score_changes", jobs.score_changes, statements.SCORE_CHANGES_SQL),
     ("latest_scores", jobs.latest_scores, statements.LATEST_SCORES_SQL),
     ("result_retry_duplicates", jobs.result_retry_duplicates, statements.RETRY_DUPLICATES_SQL),
     ("score_migration", jobs.score_migration, statements.SCORE_MIGRATION_SQL),
