@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketscore.catalog import path_exists
 from basketscore.operators.archive import ARCHIVE_COLUMNS, new_transactions
 from basketscore.operators.audit import log_quarantine
-from basketscore.operators.positions import next_commits
+from basketscore.operators.positions import OffsetRange, range_commits
 from basketscore.operators.transactions import line_items
 
 
@@ -48,10 +48,9 @@ def append_archive(spark: SparkSession, records: DataFrame, path: str, run_id: s
     return spark.read.parquet(path).where(F.col("run") == F.lit(run_id)).select(*ARCHIVE_COLUMNS)
 
 
-def commit_positions(batch: DataFrame, path: str, group_id: str, committed_at: dt.datetime | None = None) -> DataFrame:
-    """Append the group's new positions after ``batch``: per topic partition, the
-    offset after its last record."""
+def commit_positions(
+    spark: SparkSession, ranges: list[OffsetRange], path: str, group_id: str, committed_at: dt.datetime | None = None
+) -> None:
+    """Append the group's new positions after it has processed ``ranges``: their ends."""
     committed_at = committed_at or dt.datetime.now(dt.timezone.utc)
-    commits = next_commits(batch, group_id, committed_at)
-    commits.write.mode("append").parquet(path)
-    return commits
+    range_commits(spark, ranges, group_id, committed_at).coalesce(1).write.mode("append").parquet(path)

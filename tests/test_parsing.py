@@ -147,7 +147,6 @@ def test_encoding_round_trip(spark):
 def test_feed_quarantine_cases(spark):
     import json
 
-    from basketscore.operators.feed import feed_quarantine, feed_records, feed_transactions
 
     good = json.dumps([
         {"transaction_id": 1, "customer_id": 5, "purchase_date": "08/01/2024", "product": [{"name": "a", "price": 1.0, "quantity": 2.0}]},

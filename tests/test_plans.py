@@ -43,3 +43,9 @@ def test_parse_is_not_pushed_into_filters(spark, sf001):
     for line in plan.splitlines():
         if "Filter" in line:
             assert "from_json" not in line, line
+
+
+def test_resumed_scores_read_only_new_offsets(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = jobs.resume_from_positions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(offset,", plan)

@@ -154,6 +154,26 @@ def test_resume_run_commits_after_append(spark, tmp_dir):
     assert again.count() == 0
 
 
+def test_a_growing_topic_is_scored_once(spark, tmp_dir):
+    from basketscore.operators.positions import range_commits, unread_ranges
+    from basketscore.plans.pipeline import resume_run, score_ranges
+
+    topic, positions = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "positions")
+    results = ResultTable(path=os.path.join(tmp_dir, "results"))
+    values = [(str(i), value_of(f"c{i}", "08/20/2024", [(1.0 + i, 1)])) for i in range(12)]
+    log = log_frame(spark, values)
+    log.where("offset < 1003").write.parquet(topic)
+    never = range_commits(spark, [], "rfm-scorer", dt.datetime(2024, 8, 1))
+    ranges = unread_ranges(read_log(spark, topic), never, "rfm-scorer")
+    log.where("offset >= 1003").write.mode("append").parquet(topic)  # arrives before the scores are computed
+    first = score_ranges(spark, read_log(spark, topic), ranges, positions, results)
+    assert sorted(r.customer_id for r in first.collect()) == sorted(f"c{i}" for i in range(6))
+    second = resume_run(spark, read_log(spark, topic), positions, results)
+    assert sorted(r.customer_id for r in second.collect()) == sorted(f"c{i}" for i in range(6, 12))
+    assert resume_run(spark, read_log(spark, topic), positions, results).count() == 0
+    assert results.read(spark).count() == 12 and spark.read.parquet(positions).count() == 4
+
+
 def test_quarantine_and_lines_tables(spark, tmp_dir):
     from basketscore.sinks.tables import write_line_items, write_quarantine
 
