@@ -282,3 +282,11 @@ SCORE_CHANGES_SQL = with_fragments(
   SELECT customer_id, concat(recency_score, frequency_score, monetary_score) AS new_code FROM scored WHERE customer_id IS NOT NULL
 ) USING (customer_id) WHERE old_code IS DISTINCT FROM new_code""",
 )
+
+#: Sales per purchase day over the whole log.
+DAILY_SALES_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT purchase_date, count(DISTINCT ("partition", "offset")) AS transactions, count(*) AS lines,
+       count(DISTINCT customer_id) AS buyers, sum(amount) AS sales
+FROM lines GROUP BY purchase_date""",
+)
