@@ -212,10 +212,10 @@ def consumer_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def resume_from_positions(spark: SparkSession, root: str, group_id: str = "rfm-scorer") -> DataFrame:
     """Scores of the records at or after the scorer group's stored positions."""
-    from basketscore.operators.positions import unread_records
+    from basketscore.operators.positions import records_in, unread_ranges
 
-    batch = unread_records(_log(spark, root), read_table(spark, root, "read_positions"), group_id)
-    return plans.rfm(batch)
+    ranges = unread_ranges(_log(spark, root, spread=False), read_table(spark, root, "read_positions"), group_id)
+    return plans.rfm(records_in(_log(spark, root), ranges))
 
 
 def log_resends(spark: SparkSession, root: str) -> DataFrame:
@@ -334,3 +334,10 @@ def score_changes(spark: SparkSession, root: str) -> DataFrame:
     from basketscore.plans.segments import score_changes as changes
 
     return changes(_log(spark, root), _results(spark, root))
+
+
+def customer_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Customers in ``k`` groups of similar recency, frequency and money spent."""
+    from basketscore.operators.clusters import customer_clusters as clusters
+
+    return clusters(_metrics(spark, root), k)
