@@ -12,10 +12,12 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from basketscore.llm.components import components
 from basketscore.llm.tables import spare_name, stored, text_or_empty
@@ -184,12 +186,39 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The document that names each group of near-duplicates, with all its columns.
+@F.pandas_udf(StringType())
+def _hex_fingerprints(texts: pd.Series, shingle: pd.Series) -> pd.Series:
+    return pd.Series([f"{fingerprint(text, words):016x}" for text, words in zip(texts, shingle)], dtype=object)
 
-    Rows that share an id stay or go together, and rows without an id stay.
+
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, **settings
+) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    The document with the smallest id stays, and a row without an id only where no other row of its
+    group has one. Where several texts share an id, each row counts on its own: a text that
+    is like no other stays, whatever becomes of the rest. Repeated rows become one.
     """
-    groups = near_duplicates(docs, id_col, text_col, **settings)
-    key = spare_name(docs, "dropped_id")
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias(key)).distinct()
-    return docs.join(dropped, docs[f"`{id_col}`"] == dropped[key], "left_anti")
+    groups = near_duplicates(docs, id_col, text_col, shingle, **settings).withColumnRenamed(id_col, "id")
+    groups = stored(groups, "groups")
+    key, mark = spare_name(docs, "judged_id"), spare_name(docs, "judged_fingerprint")
+    own_id = docs[f"`{id_col}`"]
+
+    several = groups.groupBy("id").count().where(F.col("id").isNull() | (F.col("count") > 1)).select(F.col("id").alias(key))
+    dropped = groups.where(F.col("id") != F.col("component_id")).select(F.col("id").alias(key))
+    if several.isEmpty():
+        return docs.join(dropped, own_id == F.col(key), "left_anti")
+
+    several = stored(several, "shared-ids")
+    alone = docs.where(own_id.isNotNull()).join(dropped.union(several).distinct(), own_id == F.col(key), "left_anti")
+    # Groups without any id have no name; there, rows with equal fingerprints count as a group.
+    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
+    best = groups.groupBy("component_id", nameless.alias("nameless")).agg(
+        F.min(F.struct(F.col("id").isNull().alias("last"), "id", "fingerprint")).alias("best")
+    )
+    best = best.select(F.col("best.id").alias(key), F.col("best.fingerprint").alias(mark))
+    shared = docs.join(several, own_id.eqNullSafe(F.col(key)), "left_semi")
+    shared = shared.withColumn(mark, _hex_fingerprints(text_or_empty(text_col), F.lit(shingle)))
+    found = shared.join(best.withColumnRenamed(mark, "best_mark"), own_id.eqNullSafe(F.col(key)) & (F.col(mark) == F.col("best_mark")), "left_semi")
+    return alone.unionByName(found.dropDuplicates([id_col, mark]).drop(mark))

@@ -70,6 +70,22 @@ def test_near_duplicates_match_all_comparisons(docs, bucket):
     assert Counter(map(tuple, simhash.near_duplicates(docs, bucket=bucket).collect())) == expected
 
 
+def test_one_document_of_each_group_stays_whatever_ids_rows_share(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(500)], k=300)) for _ in range(5)]
+    near = texts[0].rsplit(" ", 1)[0] + " other"
+    assert (simhash.fingerprint(near) ^ simhash.fingerprint(texts[0])).bit_count() <= 3
+    # Id 7 stands for a near-copy of document 1 and for a text of its own; some rows have no id.
+    rows = [(1, texts[0]), (7, near), (7, texts[1]), (7, texts[1]), (8, texts[2]), (9, texts[2]), (None, texts[0]), (None, texts[3]), (None, texts[3])]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, fingerprint string, judged_id int").repartition(3)
+    left = simhash.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    kept = [(1, texts[0]), (7, texts[1]), (8, texts[2]), (None, texts[3])]
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter(kept)
+    unique = docs.where("doc_id in (1, 8, 9)")
+    assert sorted(r.doc_id for r in simhash.drop_near_duplicates(unique).collect()) == [1, 8]
+
+
 def test_fingerprint_of_few_words():
     assert simhash.fingerprint(" \n") == 0
     assert simhash.fingerprint("One TWO") == simhash.fingerprint("one\ttwo") != 0
