@@ -97,6 +97,21 @@ def test_feed_source_reads_file_urls(spark, tmp_dir):
     assert rows[11].http_status == 0 and rows[11].body == ""
 
 
+def test_a_repeated_task_asks_no_url_again(tmp_dir):
+    from basketscore.sources.feed import FEED_SCHEMA, FeedDataSource
+
+    path = os.path.join(tmp_dir, "feed.json")
+    options = {"urls": f"file://{path}", "marks": os.path.join(tmp_dir, "marks")}
+    with open(path, "w") as file:
+        file.write("[1]")
+    reader = FeedDataSource(options).reader(FEED_SCHEMA)
+    (partition,) = reader.partitions()
+    assert [row[3:] for row in reader.read(partition)] == [(200, "[1]")]
+    with open(path, "w") as file:
+        file.write("[2]")  # a live feed answers differently now
+    assert [row[3:] for row in reader.read(partition)] == [(0, "")]
+
+
 def _fetches(spark, bodies):
     rows = [(i, "file://feed", dt.datetime(2024, 8, 25, tzinfo=dt.timezone.utc), status, body) for i, (status, body) in enumerate(bodies)]
     return spark.createDataFrame(rows, "fetch_id long, endpoint string, fetched_at timestamp, http_status int, body string")
