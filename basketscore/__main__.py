@@ -2,7 +2,7 @@
 
     python -m basketscore daily  --urls URL[,URL...] --topic DIR --results DIR [--quarantine DIR]
     python -m basketscore score  --topic DIR --results DIR
-    python -m basketscore stream --topic DIR --results DIR --checkpoint DIR [--state DIR] [--quarantine DIR]
+    python -m basketscore stream --topic DIR --results DIR --checkpoint DIR [--whole-history] [--quarantine DIR]
 
 ``--bootstrap-servers`` switches the topic from a folder to Kafka, and ``--results-url`` in
 place of ``--results`` the result table from a folder to a database. The session comes
@@ -21,7 +21,7 @@ from basketscore.plans.pipeline import Topic, daily_run
 from basketscore.sinks.results import ResultTable
 from basketscore.sources.feed import fetch_feed
 from basketscore.sources.log import read_log_stream
-from basketscore.streaming.jobs import drain_and_score, score_batch
+from basketscore.streaming.jobs import drain_and_score, drain_with_state, score_batch
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--quarantine", help="folder for quarantined fetches and elements")
         if name == "stream":
             s.add_argument("--checkpoint", required=True, help="checkpoint folder kept between runs")
-            s.add_argument("--state", help="customer state folder: score the whole history from state, reading only new records")
+            s.add_argument("--whole-history", action="store_true", help="score all records ever read, from running state, reading only new ones")
             s.add_argument("--quarantine", help="folder for records that yield no line")
     return p
 
@@ -61,11 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"appended {appended.count()} scored customers")
     else:
         stream = read_log_stream(spark, args.topic, bootstrap_servers=args.bootstrap_servers, topic=args.topic_name)
-        if args.state:
-            from basketscore.operators.state import StateStore
-            from basketscore.streaming.jobs import drain_with_state
-
-            batches = drain_with_state(stream, StateStore(spark, args.state), results, args.checkpoint, args.as_of)
+        if args.whole_history:
+            batches = drain_with_state(stream, results, args.checkpoint, args.as_of)
         else:
             batches = drain_and_score(stream, results, args.checkpoint, args.as_of, quarantine_path=args.quarantine)
         print(f"scored micro-batches {batches}")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Type of one rounded line amount.
 AMOUNT_TYPE = "decimal(18,2)"
+#: Type of summed line amounts.
+SALES_TYPE = "decimal(28,2)"
 #: Types of the whole and the fractional part of an unrounded product.
 WHOLE_TYPE, FRACTION_TYPE = "decimal(28,0)", "decimal(19,18)"
 

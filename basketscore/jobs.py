@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from basketscore.catalog import read_table
 from basketscore.functions.dates import DEFAULT_AS_OF
 from basketscore.operators import metrics as M
-from basketscore.operators.quantiles import quartile_cuts, quartiles_by_metric
-from basketscore.operators.scoring import single_score
+from basketscore.operators.quantiles import quartiles_by_metric
 from basketscore.operators.transactions import line_items
 from basketscore.plans import rfm as plans
 
@@ -41,8 +40,7 @@ def rfm_approx(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -
 
 def rfm_distinct_records(spark: SparkSession, root: str) -> DataFrame:
     """Flagship scoring with re-sent records (same key and value) counted once."""
-    # The exact de-duplication shuffles the raw records before they are parsed.
-    return plans.rfm_distinct_records(_log(spark, root, spread=False))
+    return plans.rfm_distinct_records(_log(spark, root))
 
 
 def daily_batch_rfm(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +89,7 @@ def approx_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _single(spark: SparkSession, root: str, metric: str) -> DataFrame:
-    metrics = _metrics(spark, root)
-    return single_score(metrics, quartile_cuts(metrics), metric)
+    return plans.single_score(_lines(spark, root, keep=()), metric)
 
 
 def recency_score(spark: SparkSession, root: str) -> DataFrame:
@@ -341,3 +338,20 @@ def customer_clusters(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     from basketscore.operators.clusters import customer_clusters as clusters
 
     return clusters(_metrics(spark, root), k)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Buyers and sales of each first-purchase month in the months after it."""
+    from basketscore.plans.retention import cohort_retention as retention
+
+    return retention(_log(spark, root))
+
+
+def repurchase_forecast(spark: SparkSession, root: str, as_of: dt.date = dt.date(2024, 7, 27), horizon: int = 30) -> DataFrame:
+    """The chance that each customer buys again within ``horizon`` days.
+
+    By default the last 30 days of the log are left out, so that the forecast can be checked.
+    """
+    from basketscore.plans.forecast import repurchase_forecast as forecast
+
+    return forecast(_log(spark, root), as_of, horizon)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.functions.dates import DEFAULT_AS_OF, days_since
-from basketscore.functions.money import unrounded_total
+from basketscore.functions.money import SALES_TYPE, unrounded_total
 
 
 def customer_metrics(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF, by: tuple[str, ...] = ()) -> DataFrame:
@@ -42,6 +42,20 @@ def customer_metrics(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF, by: tuple
     )
 
 
+def metrics_of_sums(sums: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The metrics of :func:`customer_metrics` from rows that each stand for several ``lines`` of a
+    customer, with their latest ``purchase_date`` and their ``sales``."""
+    counted = F.when(F.col("customer_id").isNotNull(), F.col("lines")).otherwise(0)
+    grouped = sums.groupBy("customer_id").agg(
+        F.max("purchase_date").alias("purchase_date"),
+        F.sum(counted).alias("frequency"),
+        F.sum("sales").cast(SALES_TYPE).alias("total"),
+    )
+    return grouped.select(
+        "*", days_since(F.col("purchase_date"), as_of).alias("days"), F.col("total").cast("double").alias("total_price")
+    )
+
+
 def last_purchase(lines: DataFrame) -> DataFrame:
     """Latest valid purchase date per customer."""
     return lines.groupBy("customer_id").agg(F.max("purchase_date").alias("purchase_date"))

@@ -8,23 +8,20 @@ interpolated, so every cut is an actual value.
 day counts and line counts but not for money totals, which are nearly unique per
 customer. :func:`exact_cuts` therefore selects in steps that stay distributed:
 
-1. Mergeable KLL sketches yield ``n`` and a narrow value window ``[lo, hi]`` around each
-   target rank. The sketches are merged in two levels (per key and partition group,
-   then per key), so no task merges sketches from every partition. The window is four
-   times the sketch's rank error wide on each side, so it holds the target value except
-   with negligible probability.
-2. A second pass collapses the values inside each window to ``(value, count)`` pairs,
-   plus one pair that counts all values below the window. Only these pairs, about
-   ``8 * kll_rank_error(k) * n`` of them per cut (0.1% of n at the default ``k``),
-   are ranked by a window function; the running count reaches the target rank at the
-   exact cut.
-3. Each cut checks that its target rank lay inside its window. A cut that missed is
-   computed again with ``percentile_disc`` over its own group only; normally no cut
-   misses, the set of groups to redo is empty and adaptive execution drops that branch.
-
-Outside the rare redo no task sees all values of a metric, and nothing is collected to
-the driver; the result is a lazy DataFrame that the scoring plan consumes as a scalar
-subquery or a join.
+1. Mergeable KLL sketches yield values around each target rank, narrowly spaced near it and
+   ever wider further out. They are merged in two levels (per key and partition group,
+   then per key), so no task merges sketches from every partition.
+2. These values cut the metric into a few ranges, and the values of each range are counted.
+   The running count tells which range holds the target rank, however far the sketch
+   was off.
+3. Only the values of that range, as ``(value, count)`` pairs, are ranked by a window function.
+   With the sketch's usual error it is one of the narrowest ranges, with about
+   ``8 * kll_rank_error(k) * n`` values (0.1% of n at the default ``k``); the next ones are ten and
+   a hundred times as wide.
+
+The answer is exact whatever the sketch says. No task sees all values of a metric, and
+nothing is collected to the driver; the result is a lazy DataFrame that the scoring plan
+consumes as a scalar subquery or a join.
 """
 
 from __future__ import annotations
@@ -74,10 +71,8 @@ def exact_cuts(
 ) -> DataFrame:
     """Exact discrete quantiles of ``v`` per ``keys``: columns ``keys``, ``k``, ``cut``.
 
-    ``k`` is the 0-based index into ``probs``. Keys without values give no rows. The
-    value window around each target rank spans ``margin`` times the sketch's rank
-    error on each side; a cut whose target rank is not inside its window is computed
-    again by ``percentile_disc`` over its own group only.
+    ``k`` is the 0-based index into ``probs``. Keys without values give no rows. The narrowest
+    range around each target rank spans ``margin`` times the sketch's rank error on each side.
     """
     if not keys:
         # A literal key would be constant-folded and turn the joins below into cross
@@ -85,65 +80,33 @@ def exact_cuts(
         keyed = values.select("*", F.inline(F.array(F.struct(F.lit(0).alias("_all")))))
         return exact_cuts(keyed, ["_all"], probs, accuracy, margin).drop("_all")
     width = margin * kll_rank_error(accuracy)
-    grid: list[float] = []
-    for p in probs:
-        grid += [max(0.0, p - width), min(1.0, p + width)]
+    grid = sorted({min(1.0, max(0.0, p + side * times * width)) for p in probs for side in (-1, 1) for times in (1, 10, 100)})
     # Mergeable KLL sketches, merged in two levels: first per key and partition group,
     # then per key, so no task merges more than about max(partitions / salts, salts)
     # sketches however many partitions the values have.
     salt = F.pmod(F.spark_partition_id(), F.lit(SKETCH_SALTS)).alias("_salt")
-    partial = values.groupBy(*keys, salt).agg(
-        F.kll_sketch_agg_double("v", accuracy).alias("_sk"), F.count("v").alias("_n")
-    )
-    merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", accuracy).alias("_sk"), F.sum("_n").alias("n"))
-    stats = merged.select(
-        *keys,
-        "n",
-        F.array(*[F.kll_sketch_get_quantile_double(F.col("_sk"), F.lit(g)) for g in grid]).alias("bounds"),
-    )
+    partial = values.groupBy(*keys, salt).agg(F.kll_sketch_agg_double("v", accuracy).alias("_sk"))
+    merged = partial.groupBy(*keys).agg(F.kll_merge_agg_double("_sk", accuracy).alias("_sk"))
+    bounds = F.array(*[F.kll_sketch_get_quantile_double(F.col("_sk"), F.lit(g)) for g in grid])
     # One row per key: its size is the number of groups times the number of metrics.
-    joined = values.join(F.broadcast(stats), keys)
-    v, b = F.col("v"), F.col("bounds")
-
-    # Per cut k, a value below the window counts under a NULL marker, a value inside it
-    # under itself, and a value above it not at all. Partial aggregation collapses the
-    # markers before the shuffle. Each row also carries its cut's target rank.
-    target_of = F.array(*[F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long") for p in probs])
-
-    def mark(k):
-        target = F.element_at(target_of, k + 1)
-        below = F.struct(k.alias("k"), F.lit(None).cast("double").alias("v"), target.alias("target"))
-        inside = F.struct(k.alias("k"), v.alias("v"), target.alias("target"))
-        return F.when(v < b[k * 2], below).when(v <= b[k * 2 + 1], inside)
-
-    marks = F.filter(F.transform(F.sequence(F.lit(0), F.lit(len(probs) - 1)), mark), lambda x: x.isNotNull())
-    ranked = joined.select(*keys, F.inline(marks)).groupBy(*keys, "k", "v").agg(
-        F.count("*").alias("c"), F.max("target").alias("target")
-    )
-    w = Window.partitionBy(*keys, "k").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranked = ranked.withColumn("reach", F.sum("c").over(w))
-    hit = (F.col("reach") >= F.col("target")) & F.col("v").isNotNull()
-    # Every window holds at least its upper bound (the sketch returns actual values),
-    # so every cut has rows here.
-    checked = ranked.groupBy(*keys, "k").agg(
-        F.min(F.when(hit, F.col("v"))).alias("cut"),
-        F.max(F.when(F.col("v").isNull(), F.col("reach"))).alias("below"),
-        F.max("target").alias("target"),
-    )
-    inside = F.col("cut").isNotNull() & (F.coalesce(F.col("below"), F.lit(0)) < F.col("target"))
-    good = checked.where(inside).select(*keys, "k", "cut")
-
-    # Cuts whose target fell outside the window: exact ranks over their own group.
-    missed = checked.where(~inside).select(*keys, "k")
-    again = values.join(F.broadcast(missed.select(*keys).distinct()), keys).groupBy(*keys).agg(
-        *[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY v)").alias(f"q{i}") for i, p in enumerate(probs)]
-    )
-    redone = missed.join(again, keys).select(
-        *keys, "k", F.element_at(F.array(*[F.col(f"q{i}") for i in range(len(probs))]), F.col("k") + 1).alias("cut")
+    joined = values.join(F.broadcast(merged.select(*keys, bounds.alias("bounds"))), keys)
+    ranged = joined.select(*keys, "v", F.size(F.filter("bounds", lambda bound: bound < F.col("v"))).alias("range"))
+
+    # A few ranges per key; the target of each cut lies in the first one whose running count reaches it.
+    counts = ranged.groupBy(*keys, "range").agg(F.count(F.lit(1)).alias("c"))
+    whole = Window.partitionBy(*keys)
+    counts = counts.select(
+        *keys, "range", "c", F.sum("c").over(whole).alias("n"), F.sum("c").over(whole.orderBy("range")).alias("reach")
     )
-    return good.unionByName(redone)
+    targets = [F.struct(F.lit(k).alias("k"), F.ceil(F.lit(p).cast("decimal(20,10)") * F.col("n")).cast("long").alias("target")) for k, p in enumerate(probs)]
+    held = counts.select(*keys, "range", (F.col("reach") - F.col("c")).alias("below"), "reach", F.inline(F.array(*targets)))
+    held = held.where((F.col("below") < F.col("target")) & (F.col("target") <= F.col("reach")))
+    held = held.select(*keys, "range", "k", (F.col("target") - F.col("below")).alias("rank"))
+
+    ranked = ranged.join(F.broadcast(held), [*keys, "range"]).groupBy(*keys, "k", "v").agg(F.count(F.lit(1)).alias("c"), F.max("rank").alias("rank"))
+    reach = F.sum("c").over(Window.partitionBy(*keys, "k").orderBy("v"))
+    reached = ranked.withColumn("reach", reach).where(F.col("reach") >= F.col("rank"))
+    return reached.groupBy(*keys, "k").agg(F.min("v").alias("cut"))
 
 
 def approx_cuts(values: DataFrame, keys: list[str], probs=QUARTILES, accuracy: int = APPROX_ACCURACY) -> DataFrame:

@@ -47,7 +47,7 @@ def apply_cuts(metrics: DataFrame, cuts: DataFrame, by: tuple[str, ...] = ()) ->
     return joined.select(*metrics.columns, *_score_columns(F.col))
 
 
-def _named_customers(scored: DataFrame) -> DataFrame:
+def named_customers(scored: DataFrame) -> DataFrame:
     """Drop the NULL-customer group after scoring. The filter must stay here: pushed
     below the customer aggregate it would change that aggregate, which the cut points
     read too, so the two could no longer share one shuffle."""
@@ -57,23 +57,12 @@ def _named_customers(scored: DataFrame) -> DataFrame:
 def rfm_result(scored: DataFrame, by: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Drop the NULL-customer group and add ``RFM_score``; columns ``by``,
     :data:`RESULT_COLUMNS` and ``keep``."""
-    named = _named_customers(scored).withColumn(
+    named = named_customers(scored).withColumn(
         "RFM_score", rfm_code(F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score"))
     )
     return named.select(*by, *RESULT_COLUMNS, *keep)
 
 
-def single_score(metrics: DataFrame, cuts: DataFrame, metric: str) -> DataFrame:
-    """One metric's score per non-NULL customer: ``customer_id``, the metric, its score."""
-    column, score = {
-        "recency": ("days", "recency_score"),
-        "frequency": ("frequency", "frequency_score"),
-        "monetary": ("total_price", "monetary_score"),
-    }[metric]
-    scored = apply_cuts(metrics, cuts)
-    return _named_customers(scored).select("customer_id", column, score)
-
-
 def join_scores(recency: DataFrame, monetary: DataFrame, frequency: DataFrame) -> DataFrame:
     """Combine three per-customer score tables by inner equi-joins on the customer.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from basketscore.functions.dates import DEFAULT_DATE_PATTERN, parse_purchase_date
 from basketscore.functions.json import as_written, ids_as_written, is_whole_object, parse_items as items_of, parse_record, variant_string
-from basketscore.functions.money import line_amount
+from basketscore.functions.money import SALES_TYPE, line_amount
 
 _REC = "_rec"
 
@@ -106,6 +106,27 @@ def line_items(
     )
 
 
+def record_sums(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep``, ``purchase_date``, ``customer_id``, ``lines`` and ``sales`` of each record.
+
+    ``lines`` is the number of items, 0 if none; ``sales`` is the sum of their amounts, NULL if none has one.
+    """
+    tx = parse_transactions(records).select(
+        *keep, parse_purchase_date(F.col("purchase_date")).alias("purchase_date"), "customer_id", items_of(F.col("product")).alias("items")
+    )
+    amounts = F.filter(F.transform("items", lambda x: line_amount(x["quantity"], x["price"])), lambda amount: amount.isNotNull())
+    total = F.aggregate("amounts", F.lit(0).cast(SALES_TYPE), lambda a, b: (a + b).cast(SALES_TYPE))
+    lines = F.when(F.col("items").isNull(), 0).otherwise(F.size("items")).cast("long")
+    sums = tx.select(*keep, "purchase_date", "customer_id", lines.alias("lines"), amounts.alias("amounts"))
+    return sums.select(*keep, "purchase_date", "customer_id", "lines", F.when(F.size("amounts") > 0, total).alias("sales"))
+
+
+def record_sales(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The :func:`record_sums` of records that have a line. For totals per customer or day, such a
+    row stands for all lines of its record."""
+    return keep_where(record_sums(records, keep).withColumn("_sold", F.col("lines") > 0), "_sold")
+
+
 def with_row_id(transactions: DataFrame) -> DataFrame:
     """Add ``row_id``: a unique 64-bit id per row, unrelated to the feed's own id.
 

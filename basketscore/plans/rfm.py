@@ -20,11 +20,15 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketscore.functions.dates import DEFAULT_AS_OF, utc_date
-from basketscore.operators.metrics import customer_metrics
-from basketscore.operators.quantiles import quartile_cuts
-from basketscore.operators.scoring import apply_cuts, rfm_result
-from basketscore.operators.transactions import line_items
+from basketscore.functions.dates import DEFAULT_AS_OF, days_since, utc_date
+from basketscore.functions.scoring import score_fewer_is_better, score_more_is_better
+from basketscore.operators.metrics import customer_metrics, metrics_of_sums
+from basketscore.operators.quantiles import exact_cuts, quartile_cuts
+from basketscore.operators.scoring import apply_cuts, join_scores, named_customers, rfm_result
+from basketscore.operators.transactions import line_items, record_sales
+
+#: Stands for the day of records without a timestamp while days are grouped.
+_NO_DAY = dt.date(1000, 1, 1)
 
 
 def score_metrics(metrics: DataFrame, by: tuple[str, ...] = (), method: str = "exact", accuracy: int | None = None) -> DataFrame:
@@ -65,10 +69,12 @@ def rfm(
 def rfm_distinct_records(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """As :func:`rfm`, after collapsing records with identical key and value bytes.
 
-    Only ``key`` and ``value`` cross the shuffle of the exact de-duplication; partial
-    aggregation drops repeats inside each input partition first.
+    Records are parsed where they are read. Only their sums cross the shuffle that removes
+    repeats, with the key and a SHA-256 of the value in place of the value itself.
     """
-    return rfm(records.select("key", "value").dropDuplicates(), as_of)
+    marked = records.withColumn("digest", F.sha2("value", 256))
+    sums = record_sales(marked, keep=("key", "digest")).dropDuplicates(["key", "digest"])
+    return rfm_from_metrics(metrics_of_sums(sums, as_of))
 
 
 def daily_batch_rfm(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -76,10 +82,14 @@ def daily_batch_rfm(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataF
 
     All days are scored in one job: metrics and cut points are grouped by
     ``batch_date`` instead of looping over days on the driver.
+
+    A day that can't be NULL keeps Spark from filtering one side of the join with the cut
+    points, so that both sides read the same shuffle and the log is parsed once.
     """
-    dated = records.withColumn("batch_date", utc_date(F.col("timestamp")))
-    lines = line_items(dated, keep=("batch_date",))
-    return rfm_from_lines(lines, as_of, by=("batch_date",))
+    day = F.coalesce(utc_date(F.col("timestamp")), F.lit(_NO_DAY))
+    lines = line_items(records.withColumn("batch_date", day), keep=("batch_date",))
+    scored = rfm_from_lines(lines, as_of, by=("batch_date",))
+    return scored.withColumn("batch_date", F.nullif("batch_date", F.lit(_NO_DAY)))
 
 
 def rfm_from_metrics(metrics: DataFrame) -> DataFrame:
@@ -107,6 +117,34 @@ def segment_summary(scores: DataFrame) -> DataFrame:
     )
 
 
+def metric_scores(lines: DataFrame, metric: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One metric of every customer and its score, from an aggregate and cut points of that metric alone.
+
+    ``metric`` is ``recency`` (columns ``purchase_date``, ``days``), ``monetary`` (``total``, ``total_price``) or ``frequency``;
+    the score is in ``<metric>_score``. The group of lines without a customer is included.
+    """
+    customers = lines.groupBy("customer_id")
+    if metric == "recency":
+        values = customers.agg(F.max("purchase_date").alias("purchase_date")).withColumn("days", days_since(F.col("purchase_date"), as_of))
+        column, rule = F.col("days"), score_fewer_is_better
+    elif metric == "monetary":
+        values = customers.agg(F.sum("amount").alias("total")).withColumn("total_price", F.col("total").cast("double"))
+        column, rule = F.col("total"), score_more_is_better
+    else:
+        values = customers.agg(F.count("customer_id").alias("frequency"))
+        column, rule = F.col("frequency"), score_more_is_better
+    cuts = exact_cuts(values.select(column.cast("double").alias("v")).where(F.col("v").isNotNull()), [])
+    table = cuts.groupBy().agg(*[F.max(F.when(F.col("k") == F.lit(i), F.col("cut"))).alias(f"c{i}") for i in range(3)])
+    bound = values.withColumn("_c", table.select(F.struct("c0", "c1", "c2").alias("c")).scalar())
+    return bound.withColumn(f"{metric}_score", rule(column, F.col("_c.c0"), F.col("_c.c1"), F.col("_c.c2"))).drop("_c")
+
+
+def single_score(lines: DataFrame, metric: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """One metric's score per customer: ``customer_id``, the metric, its score."""
+    column = {"recency": "days", "frequency": "frequency", "monetary": "total_price"}[metric]
+    return named_customers(metric_scores(lines, metric, as_of)).select("customer_id", column, f"{metric}_score")
+
+
 def rfm_three_aggregates(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Scores built the long way: one aggregate per metric, each scored against its own
     cut points, then joined on the customer.
@@ -114,28 +152,4 @@ def rfm_three_aggregates(lines: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Da
     Returns the same rows as :func:`rfm_from_lines`; it costs three shuffles of the
     lines and two joins where the flagship plan needs one aggregate and no join.
     """
-    from basketscore.functions.dates import days_since
-    from basketscore.operators.quantiles import exact_cuts
-    from basketscore.operators.scoring import join_scores
-    from basketscore.functions.scoring import score_fewer_is_better, score_more_is_better
-
-    recency = lines.groupBy("customer_id").agg(F.max("purchase_date").alias("purchase_date"))
-    recency = recency.withColumn("days", days_since(F.col("purchase_date"), as_of))
-    monetary = lines.groupBy("customer_id").agg(F.sum("amount").alias("total"))
-    monetary = monetary.withColumn("total_price", F.col("total").cast("double"))
-    frequency = lines.groupBy("customer_id").agg(F.count("customer_id").alias("frequency"))
-
-    def scored(df: DataFrame, metric: str, column: str, rule, name: str) -> DataFrame:
-        values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-        cuts = exact_cuts(values, []).groupBy().agg(
-            *[F.max(F.when(F.col("k") == F.lit(i), F.col("cut"))).alias(f"c{i}") for i in range(3)]
-        )
-        table = cuts.select(F.struct("c0", "c1", "c2").alias("c")).scalar()
-        bound = df.withColumn("_c", table)
-        score = rule(F.col(column), F.col("_c.c0"), F.col("_c.c1"), F.col("_c.c2"))
-        return bound.withColumn(name, score).drop("_c")
-
-    r = scored(recency, "recency", "days", score_fewer_is_better, "recency_score")
-    m = scored(monetary, "monetary", "total", score_more_is_better, "monetary_score")
-    f = scored(frequency, "frequency", "frequency", score_more_is_better, "frequency_score")
-    return join_scores(r, m, f)
+    return join_scores(*(metric_scores(lines, metric, as_of) for metric in ("recency", "monetary", "frequency")))

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketscore.catalog import stored
-from basketscore.functions.dates import DEFAULT_AS_OF, days_since
+from basketscore.functions.dates import DEFAULT_AS_OF
+from basketscore.functions.money import SALES_TYPE
+from basketscore.operators.metrics import metrics_of_sums
 from basketscore.operators.results import latest_scores
 from basketscore.operators.transactions import line_items
 from basketscore.plans.rfm import rfm, rfm_from_metrics
 
-_SALES = "decimal(28,2)"
-
 
 def segment_products(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Sales of every product per RFM code of its buyers.
@@ -30,23 +30,15 @@ def segment_products(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
         F.max("purchase_date").alias("purchase_date"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").alias("quantity"),
-        F.sum("amount").cast(_SALES).alias("sales"),
+        F.sum("amount").cast(SALES_TYPE).alias("sales"),
     )
     bought = stored(bought, "bought")
-    metrics = bought.groupBy("customer_id").agg(
-        F.max("purchase_date").alias("purchase_date"),
-        F.sum(F.when(F.col("customer_id").isNotNull(), F.col("lines")).otherwise(0)).alias("frequency"),
-        F.sum("sales").cast(_SALES).alias("total"),
-    )
-    metrics = metrics.select(
-        "*", days_since(F.col("purchase_date"), as_of).alias("days"), F.col("total").cast("double").alias("total_price")
-    )
-    codes = rfm_from_metrics(metrics).select("customer_id", "RFM_score")
+    codes = rfm_from_metrics(metrics_of_sums(bought, as_of)).select("customer_id", "RFM_score")
     return bought.join(codes, "customer_id").groupBy("RFM_score", "name").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("lines").alias("lines"),
         F.sum("quantity").alias("quantity"),
-        F.sum("sales").cast(_SALES).alias("sales"),
+        F.sum("sales").cast(SALES_TYPE).alias("sales"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketscore.catalog import _file_system, matching_paths, path_exists
+from basketscore.catalog import matching_paths, path_exists
 from basketscore.operators.results import result_text, typed_results, with_consecutive_ids
 
 RESULT_SCHEMA = T.StructType(
@@ -116,53 +116,15 @@ class ResultTable:
         """Store rows that already have ids and text columns (for example an existing
         result table) as they are."""
         self._write(stored.select(*RESULT_SCHEMA.fieldNames()), key)
-        if self.url is None:
-            self._mark(stored.sparkSession, key)
-
-    def _mark(self, spark: SparkSession, key: str) -> None:
-        """Record the largest id of the committed batch ``key`` in the name of an empty
-        marker file, so later appends find the next id by listing, not scanning."""
-        top = spark.read.parquet(self._batch_dir(key)).agg(F.max("transaction_id")).first()[0]
-        fs, _ = _file_system(spark, self.path)
-        jvm = spark.sparkContext._jvm
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_ids/{key}={int(top or 0)}")).close()
 
     def _largest_id(self, spark: SparkSession) -> int:
-        """The largest stored id: from the batch markers, scanning only committed batches
-        that have none (an append interrupted before its marker) or rows stored outside
-        batch folders."""
-        if self.url is not None:
-            # Appending no rows creates an absent table; the database then finds the maximum.
-            self._write(spark.createDataFrame([], RESULT_SCHEMA), "")
-            query = f"(SELECT MAX(transaction_id) AS top FROM {self.table}) largest"
-            return int(spark.read.jdbc(self.url, query, properties=self.properties).first()[0] or 0)
-        if not path_exists(spark, self.path):
-            return 0
-        fs, root = _file_system(spark, self.path)
-        jvm = spark.sparkContext._jvm
-        batches, loose = [], False
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                batches.append(name[len("batch="):])
-            elif not name.startswith(("_", ".")):
-                loose = True
-        if loose:
-            return int(self.read(spark).agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0])
-        marked: dict[str, int] = {}
-        marks = jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/_ids")
-        if fs.exists(marks):
-            for status in fs.listStatus(marks):
-                name = status.getPath().getName()
-                key, _, top = name.rpartition("=")
-                if key and not name.startswith((".", "_")) and top.isdigit():
-                    marked[key] = int(top)
-        unmarked = [self._batch_dir(k) for k in batches if k not in marked and path_exists(spark, f"{self._batch_dir(k)}/_SUCCESS")]
-        best = max(marked.values(), default=0)
-        if unmarked:
-            scanned = spark.read.parquet(*unmarked).agg(F.max("transaction_id")).first()[0]
-            best = max(best, int(scanned or 0))
-        return best
+        """The largest stored id; a folder is read in this one column only."""
+        if self.url is None:
+            return self.read(spark).agg(F.max("transaction_id")).first()[0] or 0
+        # Appending no rows creates an absent table; the database then finds the maximum.
+        self._write(spark.createDataFrame([], RESULT_SCHEMA), "")
+        query = f"(SELECT MAX(transaction_id) AS top FROM {self.table}) largest"
+        return int(spark.read.jdbc(self.url, query, properties=self.properties).first()[0] or 0)
 
     def append(self, scored: DataFrame, batch_key: str | None = None) -> DataFrame:
         """Append ``scored`` customers (the RFM result, optionally with the exact
@@ -185,5 +147,4 @@ class ResultTable:
         self._write(rows, key)
         if self.url is not None:
             return rows
-        self._mark(spark, key)
         return spark.read.parquet(self._batch_dir(key)).select(*RESULT_SCHEMA.fieldNames())

@@ -290,3 +290,34 @@ DAILY_SALES_SQL = with_fragments(
        count(DISTINCT customer_id) AS buyers, sum(amount) AS sales
 FROM lines GROUP BY purchase_date""",
 )
+
+#: Buyers and sales per first-purchase month and months after it.
+COHORT_RETENTION_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT cohort_month, date_diff('month', cohort_month, month) AS months_after, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT customer_id) / any_value(cohort_size) AS share, sum(amount) AS sales
+FROM (
+  SELECT customer_id, amount, CAST(date_trunc('month', purchase_date) AS DATE) AS month
+  FROM lines WHERE customer_id IS NOT NULL AND purchase_date IS NOT NULL
+) JOIN (
+  SELECT customer_id, cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+  FROM (SELECT customer_id, CAST(date_trunc('month', min(purchase_date)) AS DATE) AS cohort_month FROM lines
+        WHERE customer_id IS NOT NULL AND purchase_date IS NOT NULL GROUP BY customer_id)
+) USING (customer_id) GROUP BY 1, 2""",
+)
+
+#: The latest readable version of every transaction that is not cancelled.
+CURRENT_TRANSACTIONS_SQL = with_fragments(
+    "all_records", "log_lines",
+    select="""SELECT v."partition", decode(v.key) AS key, v."offset", v."timestamp", v.customer_id,
+       CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+            THEN CAST(try_strptime(date_text, '%m/%d/%Y') AS DATE) END AS purchase_date,
+       coalesce(json_array_length(good_items), 0) AS lines, total_price
+FROM (
+  SELECT * FROM readable WHERE value IS NULL OR is_object
+  QUALIFY row_number() OVER (PARTITION BY "partition", key ORDER BY "offset" DESC) = 1
+) v
+LEFT JOIN (SELECT "partition", "offset", sum(amount) AS total_price FROM lines GROUP BY ALL) s
+  ON s."partition" = v."partition" AND s."offset" = v."offset"
+WHERE v.value IS NOT NULL""",
+)

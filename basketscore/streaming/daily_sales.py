@@ -11,30 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketscore.functions.dates import parse_purchase_date
-from basketscore.functions.json import parse_items as items_of
-from basketscore.functions.money import line_amount
-from basketscore.operators.transactions import keep_where, parse_transactions
+from basketscore.functions.money import SALES_TYPE
+from basketscore.operators.transactions import record_sales
 
-SALES_TYPE = "decimal(28,2)"
 _ADDED = ("transactions", "lines", "buyers", "sales")
 
 
-def record_sales(records: DataFrame) -> DataFrame:
-    """``purchase_date``, ``customer_id``, ``lines`` and ``sales`` of each record that has a line.
-
-    ``sales`` is the sum of the record's line amounts, NULL if it has none.
-    """
-    tx = parse_transactions(records).select(
-        parse_purchase_date(F.col("purchase_date")).alias("purchase_date"), "customer_id", items_of(F.col("product")).alias("items")
-    )
-    amounts = F.filter(F.transform("items", lambda x: line_amount(x["quantity"], x["price"])), lambda amount: amount.isNotNull())
-    total = F.aggregate("amounts", F.lit(0).cast(SALES_TYPE), lambda a, b: (a + b).cast(SALES_TYPE))
-    rows = tx.select("purchase_date", "customer_id", F.size("items").cast("long").alias("lines"), amounts.alias("amounts"))
-    rows = rows.select("purchase_date", "customer_id", "lines", F.when(F.size("amounts") > 0, total).alias("sales"))
-    return keep_where(rows.withColumn("_sold", F.col("lines") > 0), "_sold")
-
-
 def _table(checkpoint: str) -> str:
     return f"{checkpoint.rstrip('/')}/daily-sales"
 

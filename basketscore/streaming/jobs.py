@@ -23,13 +23,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketscore.catalog import checkpoint_dir
+from basketscore.catalog import checkpoint_dir, stored
 from basketscore.functions.dates import DEFAULT_AS_OF
-from basketscore.plans.rfm import rfm_from_lines
+from basketscore.operators.scoring import rfm_result
 from basketscore.operators.transactions import line_items
+from basketscore.plans.rfm import rfm_from_lines, score_metrics
 from basketscore.sinks.files import write_scores
 from basketscore.sinks.results import ResultTable
 from basketscore.sinks.tables import write_quarantine
+from basketscore.streaming.customer_state import state_metrics, update_customer_state
 
 
 def score_batch(records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -112,38 +114,20 @@ def stream_snapshot(spark: SparkSession, stream: DataFrame, results: ResultTable
     return drain_and_score(stream, results, fresh_checkpoint(spark, "snapshot"), as_of)
 
 
-def drain_with_state(
-    stream: DataFrame,
-    store,
-    results: ResultTable,
-    checkpoint: str,
-    as_of: dt.date = DEFAULT_AS_OF,
-) -> list[int]:
+def drain_with_state(stream: DataFrame, results: ResultTable, checkpoint: str, as_of: dt.date = DEFAULT_AS_OF) -> list[int]:
     """Score the whole history without replaying the log.
 
-    Each micro-batch's per-customer state (latest date, line count, exact total) is
-    merged into ``store`` (an ``operators.state.StateStore``) under the batch id, and
-    the merged state is scored and appended, so every run appends a full snapshot
-    while reading only new records. A replayed batch id is merged once and stored once.
-    State is kept per checkpoint: after a lost checkpoint the log is read from its start,
-    and the state is built anew with it.
+    Each micro-batch updates the running state of its customers (``streaming.customer_state``), and the state of all
+    customers is scored and appended. Every run thus appends a full snapshot while reading
+    only new records. After a lost checkpoint the log is read from its start, and the state
+    is built anew with it.
     """
-    from basketscore.operators.state import StateStore, state_metrics, state_of
-    from basketscore.plans.rfm import score_metrics
-    from basketscore.operators.scoring import rfm_result
-
     seen: list[int] = []
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        own = StateStore(store.spark, f"{store.root}/query={_query_id(store.spark, checkpoint)}")
-        merged = own.upsert(state_of(line_items(batch, keep=())), batch_id)
-        scored = rfm_result(score_metrics(state_metrics(merged, as_of)), keep=("total",))
-        results.append(scored, batch_key=f"{_query_id(batch.sparkSession, checkpoint)}-{batch_id}")
+    def each(state: DataFrame, batch_id: int) -> None:
+        scored = rfm_result(score_metrics(state_metrics(stored(state, "customers"), as_of)), keep=("total",))
+        results.append(scored, batch_key=f"{_query_id(state.sparkSession, checkpoint)}-{batch_id}")
         seen.append(batch_id)
 
-    stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(
-        availableNow=True
-    ).start().awaitTermination()
+    update_customer_state(stream, checkpoint, each)
     return seen

@@ -16,8 +16,8 @@ def test_daily_arguments():
 
 
 def test_stream_arguments():
-    args = _parser().parse_args(["stream", "--topic", "/t", "--results", "/r", "--checkpoint", "/c", "--state", "/s", "--as-of", "2025-01-31"])
-    assert (args.checkpoint, args.state, args.as_of) == ("/c", "/s", dt.date(2025, 1, 31))
+    args = _parser().parse_args(["stream", "--topic", "/t", "--results", "/r", "--checkpoint", "/c", "--whole-history", "--as-of", "2025-01-31"])
+    assert (args.checkpoint, args.whole_history, args.as_of) == ("/c", True, dt.date(2025, 1, 31))
 
 
 def test_missing_required_arguments():

@@ -28,8 +28,9 @@ def test_no_python_or_cross_join_nodes(spark, sf001, name):
     assert not re.findall(r"Window \[[^\n]*?\], \[\], \[", plan), "window without partition keys"
 
 
-def test_scores_read_the_customer_aggregate_once(spark, sf001):
-    df = jobs.rfm(spark, sf001)
+@pytest.mark.parametrize("name", ["rfm", "recency_score", "frequency_score", "monetary_score"])
+def test_scores_read_the_customer_aggregate_once(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     # After execution the adaptive plan shows the score branch reusing the shuffle the
@@ -49,3 +50,10 @@ def test_resumed_scores_read_only_new_offsets(spark, sf001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = jobs.resume_from_positions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\n]*GreaterThanOrEqual\(offset,", plan)
+
+
+def test_daily_scores_read_the_log_once(spark, sf001):
+    df = jobs.daily_batch_rfm(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "isFinalPlan=true" in final and final.count("FileScan parquet") == 1

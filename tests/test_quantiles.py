@@ -66,11 +66,13 @@ def test_empty_values_give_no_cuts(spark):
 
 
 @pytest.mark.parametrize("name,data", list(datasets()), ids=[d[0] for d in datasets()])
-def test_cuts_outside_the_window_are_redone(spark, name, data):
+def test_cuts_outside_the_narrow_range_are_found(spark, name, data):
     rows = [(key, v) for key, vs in data.items() for v in vs]
     values = spark.createDataFrame(rows, "metric string, v double").repartition(3)
-    # A zero margin makes the sketch window miss the target rank on most inputs.
-    got = {(r.metric, r.k): r.cut for r in exact_cuts(values, ["metric"], accuracy=10, margin=0.0).collect()}
+    # A zero margin makes the narrowest range miss the target rank on most inputs.
+    cuts = exact_cuts(values, ["metric"], accuracy=10, margin=0.0)
+    assert "percentile" not in cuts._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.metric, r.k): r.cut for r in cuts.collect()}
     for key, vs in data.items():
         for k, p in enumerate((0.25, 0.5, 0.75)):
             assert got[(key, k)] == brute(vs, p), (key, p)

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketscore.catalog import path_exists, table_path
-from basketscore.operators.state import StateStore
 from basketscore.sinks.results import ResultTable
 from basketscore.sources.log import read_log_stream
 from basketscore.streaming.jobs import drain_and_score, drain_with_state
@@ -33,9 +32,8 @@ def test_emptied_checkpoint_path_stores_another_snapshot(spark, topic, tmp_dir):
 
 def test_new_checkpoint_builds_the_state_anew(spark, topic, tmp_dir):
     results = ResultTable(path=os.path.join(tmp_dir, "results"))
-    store = StateStore(spark, os.path.join(tmp_dir, "state"))
     for run in ("first", "second"):
-        drain_with_state(read_log_stream(spark, topic), store, results, os.path.join(tmp_dir, run))
+        drain_with_state(read_log_stream(spark, topic), results, os.path.join(tmp_dir, run))
     copies = results.read(spark).groupBy("customer_id", "total_price", "RFM_score").count()
     assert copies.where(F.col("count") % 2 != 0).count() == 0 and copies.count() > 0
 

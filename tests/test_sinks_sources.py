@@ -10,7 +10,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from basketscore.operators.state import StateStore, merge_state, state_of
 from basketscore.operators.transactions import line_items
 from basketscore.plans.pipeline import Topic, daily_run
 from basketscore.plans.rfm import rfm
@@ -18,7 +17,7 @@ from basketscore.sinks.files import read_scores, write_scores
 from basketscore.sinks.results import ResultTable
 from basketscore.sinks.topic import publish_files
 from basketscore.sources.feed import fetch_feed
-from basketscore.sources.log import read_log
+from basketscore.sources.log import read_log, read_log_stream
 from tests.records import golden_log, log_frame, value_of
 
 
@@ -64,26 +63,36 @@ def test_topic_publish_assigns_next_offsets(spark, tmp_dir):
         assert sorted(offsets) == list(range(len(offsets)))
 
 
-def test_state_store_ignores_repeated_batch(spark, tmp_dir):
-    store = StateStore(spark, os.path.join(tmp_dir, "state"))
-    first = state_of(line_items(golden_log(spark, [1, 3]), keep=()))
-    second = state_of(line_items(golden_log(spark, [2, 12, 14]), keep=()))
-    store.upsert(first, 0)
-    store.upsert(second, 1)
-    again = {r.customer_id: r for r in store.upsert(second, 1).collect()}
+def test_running_state_counts_a_repeated_batch_once(spark, tmp_dir):
+    from basketscore.streaming.customer_state import customer_state, update_customer_state
+
+    topic, checkpoint = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "checkpoint")
+    golden_log(spark, [1, 3]).write.parquet(topic)
+    update_customer_state(read_log_stream(spark, topic), checkpoint)
+    golden_log(spark, [2, 12, 14]).write.mode("append").parquet(topic)
+    update_customer_state(read_log_stream(spark, topic), checkpoint)
+    # As if the run had been lost before Spark noted that batch 1 is done.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    update_customer_state(read_log_stream(spark, topic), checkpoint)
+    again = {r.customer_id: r for r in customer_state(spark, checkpoint).collect()}
     assert again["c1"].frequency == 5 and float(again["c1"].total) == 200.0
     assert again["c1"].purchase_date == dt.date(2024, 8, 25)
     assert again[None].frequency == 0 and float(again[None].total) == 1000.0
     assert again["c11"].total is None
 
 
-def test_merge_equals_one_pass(spark):
-    log = golden_log(spark, range(1, 16))
-    whole = {r.customer_id: tuple(r) for r in state_of(line_items(log, keep=())).collect()}
-    a = state_of(line_items(golden_log(spark, [1, 4, 9, 12, 13]), keep=()))
-    b = state_of(line_items(golden_log(spark, [2, 3, 5, 6, 7, 8, 10, 11, 14, 15]), keep=()))
-    merged = {r.customer_id: tuple(r) for r in merge_state(a, b).collect()}
-    assert merged == whole
+def test_state_of_several_batches_equals_one_pass(spark, tmp_dir):
+    from basketscore.operators.metrics import customer_metrics
+    from basketscore.streaming.customer_state import customer_state, state_metrics, update_customer_state
+
+    topic, checkpoint = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "checkpoint")
+    for ids in ([1, 4, 9, 12, 13], [2, 3, 5, 6, 7, 8, 10, 11, 14, 15]):
+        golden_log(spark, ids).write.mode("append").parquet(topic)
+        update_customer_state(read_log_stream(spark, topic), checkpoint)
+    whole = customer_metrics(line_items(golden_log(spark, range(1, 16)), keep=()))
+    merged = state_metrics(customer_state(spark, checkpoint))
+    assert {r.customer_id: r.asDict() for r in merged.collect()} == {r.customer_id: r.asDict() for r in whole.collect()}
 
 
 def test_feed_source_reads_file_urls(spark, tmp_dir):
@@ -201,7 +210,7 @@ def test_quarantine_and_lines_tables(spark, tmp_dir):
 
 
 def test_stream_read_equals_batch_read(spark, sf001, tmp_dir):
-    from basketscore.sources.log import decode_records, read_log_stream
+    from basketscore.sources.log import decode_records
 
     path = os.path.join(sf001, "txn_log.parquet")
     stream = decode_records(read_log_stream(spark, path))
@@ -242,42 +251,31 @@ def test_replayed_batch_is_stored_once(spark, tmp_dir):
 
 
 def test_stream_with_state_scores_whole_history(spark, tmp_dir):
-    from basketscore.operators.state import StateStore
-    from basketscore.sources.log import read_log_stream
     from basketscore.streaming.jobs import drain_with_state
 
     topic = os.path.join(tmp_dir, "topic")
     checkpoint = os.path.join(tmp_dir, "ckpt")
-    store = StateStore(spark, os.path.join(tmp_dir, "state"))
     results = ResultTable(path=os.path.join(tmp_dir, "results"))
     golden_log(spark, [1, 3, 4, 5]).write.parquet(topic)
-    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == [0]
+    assert drain_with_state(read_log_stream(spark, topic), results, checkpoint) == [0]
     golden_log(spark, [2, 6, 7, 8, 9, 10]).write.mode("append").parquet(topic)
-    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == [1]
+    assert drain_with_state(read_log_stream(spark, topic), results, checkpoint) == [1]
     second = results.read(spark).where(F.col("transaction_id") > 4)
     expected = {r.customer_id: r.RFM_score for r in rfm(golden_log(spark, range(1, 11))).collect()}
     assert {r.customer_id: r.RFM_score for r in second.collect()} == expected
-    assert drain_with_state(read_log_stream(spark, topic), store, results, checkpoint) == []
+    assert drain_with_state(read_log_stream(spark, topic), results, checkpoint) == []
 
 
-def test_next_id_survives_a_missing_marker(spark, tmp_dir):
-    import shutil
-
+def test_next_ids_follow_the_largest_complete_batch(spark, tmp_dir):
     table = ResultTable(path=os.path.join(tmp_dir, "results"))
     scores = rfm(golden_log(spark, range(1, 11)))
     table.append(scores, batch_key="a")
     table.append(scores, batch_key="b")
-    marks = sorted(os.listdir(os.path.join(tmp_dir, "results", "_ids")))
-    assert [m for m in marks if not m.startswith(".")] == ["a=8", "b=16"]
-    # As if the job had stopped between committing batch b and writing its marker.
-    for m in os.listdir(os.path.join(tmp_dir, "results", "_ids")):
-        if m.startswith("b=") or m.startswith(".b="):
-            os.remove(os.path.join(tmp_dir, "results", "_ids", m))
-    third = sorted(r.transaction_id for r in table.append(scores, batch_key="c").collect())
-    assert third == list(range(17, 25))
-    shutil.rmtree(os.path.join(tmp_dir, "results", "_ids"))
-    fourth = sorted(r.transaction_id for r in table.append(scores, batch_key="d").collect())
-    assert fourth == list(range(25, 33))
+    assert sorted(r.transaction_id for r in table.append(scores, batch_key="c").collect()) == list(range(17, 25))
+    # As if the append of batch c had been interrupted.
+    os.rename(os.path.join(tmp_dir, "results", "batch=c", "_SUCCESS"), os.path.join(tmp_dir, "moved"))
+    assert sorted(r.transaction_id for r in table.append(scores, batch_key="d").collect()) == list(range(17, 25))
+    assert table.read(spark).count() == 24
 
 
 def test_retried_scores_replace_their_batch_only(spark, tmp_dir):
@@ -308,16 +306,3 @@ def test_daily_run_reads_the_feed_once(spark, tmp_dir):
     outcome = daily_run(spark, fetches, topic, ResultTable(path=os.path.join(tmp_dir, "results")), os.path.join(tmp_dir, "q"))
     assert len(os.listdir(fetched)) == 1
     assert [r.customer_id for r in outcome.scores.collect()] == ["c0"]
-
-
-def test_interrupted_state_version_is_passed_over(spark, tmp_dir):
-    store = StateStore(spark, os.path.join(tmp_dir, "state"))
-    store.upsert(state_of(line_items(golden_log(spark, [1, 3]), keep=())), 0)
-    before = sorted(map(str, store.current().collect()))
-    later = state_of(line_items(golden_log(spark, [2]), keep=()))
-    after = sorted(map(str, store.upsert(later, 1).collect()))
-    # As if the write of version 1 had been cut off before its commit.
-    done = glob.glob(os.path.join(tmp_dir, "state", "version=1", "attempt=*", "_SUCCESS"))
-    os.rename(done[0], os.path.join(tmp_dir, "moved"))
-    assert sorted(map(str, store.current().collect())) == before
-    assert sorted(map(str, store.upsert(later, 1).collect())) == after

@@ -26,6 +26,7 @@ CASES = [
     ("log_resends", jobs.log_resends, statements.LOG_RESENDS_SQL),
     ("log_quarantine", jobs.log_quarantine, statements.LOG_QUARANTINE_SQL),
     ("result_readback", jobs.result_readback, statements.TYPED_RESULTS_SQL),
+    ("cohort_retention", jobs.cohort_retention, statements.COHORT_RETENTION_SQL),
     ("bought_together", jobs.bought_together, statements.PRODUCT_PAIRS_SQL),
     ("segment_products", jobs.segment_products, statements.SEGMENT_PRODUCTS_SQL),
     ("score_changes", jobs.score_changes, statements.SCORE_CHANGES_SQL),
