@@ -9,6 +9,8 @@ JSON, and one bad field or item does not discard the rest of the record.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,11 +67,19 @@ def _end_name(text: Column) -> Column:
     return F.concat(F.lit(END_FIELD), F.length(text))
 
 
+def _before_mark(parsed: Column, mark: Column, name_of: Callable[[Column], Column]) -> Column:
+    """The first of the two elements of ``parsed`` if the second is the mark, else NULL.
+
+    The one-element list binds ``parsed`` to a name, so that its text is read once, not once per use.
+    """
+    whole = F.transform(F.array(parsed), lambda x: F.when((F.size(x) == 2) & (name_of(F.get(x, F.lit(1))) == mark), F.get(x, F.lit(0))))
+    return F.get(whole, F.lit(0))
+
+
 def parse_list(text: Column) -> Column:
     """The JSON text of each element when the whole text is one JSON array, else NULL."""
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',["'), _end_name(text), F.lit('"]]')), "array<array<string>>", STRICT)
-    ended = (F.size(marked) == 2) & (F.get(marked, F.lit(1)) == F.array(_end_name(text)))
-    return F.when(ended, F.get(marked, F.lit(0)))
+    marked = F.concat(F.lit("["), text, F.lit(',["'), _end_name(text), F.lit('"]]'))
+    return _before_mark(F.from_json(marked, "array<array<string>>", STRICT), _end_name(text), lambda last: F.get(last, F.lit(0)))
 
 
 def is_json_object(parsed: Column) -> Column:
@@ -96,17 +106,14 @@ def parse_items(product: Column) -> Column:
     element by element; that element gives an item without values.
     """
 
-    def before_mark(end: str, schema: T.DataType, name_of) -> Column:
-        opened, closed = end.split("|")
+    def read(schema: T.DataType, opened: str, closed: str, name_of: Callable[[Column], Column]) -> Column:
         marked = F.concat(F.lit("["), product, F.lit(f',{opened}{{"name":"'), _end_name(product), F.lit(f'"}}{closed}]'))
-        parsed = F.from_json(marked, T.ArrayType(schema), STRICT)
-        ended = (F.size(parsed) == 2) & (name_of(F.get(parsed, F.lit(1))) == _end_name(product))
-        return F.when(ended, F.get(parsed, F.lit(0)))
+        return _before_mark(F.from_json(marked, T.ArrayType(schema), STRICT), _end_name(product), name_of)
 
-    items = before_mark("[|]", ITEMS_SCHEMA, lambda last: F.get(last, F.lit(0))["name"])
-    lone = before_mark("|", ITEM_SCHEMA, lambda last: last["name"])
+    items = read(ITEMS_SCHEMA, "[", "]", lambda last: F.get(last, F.lit(0))["name"])
+    lone = F.filter(F.array(read(ITEM_SCHEMA, "", "", lambda last: last["name"])), lambda item: item.isNotNull())
     one_by_one = F.transform(parse_list(product), lambda x: F.from_json(x, ITEM_SCHEMA, STRICT))
-    return F.coalesce(items, F.when(lone.isNotNull(), F.array(lone)), one_by_one)
+    return F.coalesce(items, F.nullif(lone, F.array().cast(ITEMS_SCHEMA)), one_by_one)
 
 
 def ids_as_written(text: Column, *fields: str) -> Column:
