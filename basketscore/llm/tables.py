@@ -1,44 +1,18 @@
-"""Tables shared by the corpus operators: reading inputs and storing intermediate rows."""
+"""Helpers of the corpus operators: reading tables, column names, texts and folds."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketscore.catalog import stored, table_path
 
-def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of the folder ``root``."""
-    return spark.read.parquet(f"{root}/{name}.parquet")
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``, which driver and executors share.
+__all__ = ["fold", "read", "spare_name", "stored", "text_or_empty"]
 
-    A session on one machine that names none gets a temporary one; a cluster must name it.
-    """
-    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    if not spark.sparkContext.master.startswith("local["):
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="basketscore-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir()
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back.
-
-    Later steps read the stored rows instead of repeating the work, also after an
-    executor is lost. The folder is left to the housekeeping of the checkpoint folder.
-    """
-    path = os.path.join(shared_folder(df.sparkSession), f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of the folder ``root``."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def spare_name(df: DataFrame, wanted: str) -> str:
